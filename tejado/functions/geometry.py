@@ -57,12 +57,10 @@ def parse_multipolygon(geom_type: Column, coordinates: Column) -> Column:
     Null unless the type is Polygon or MultiPolygon and the coordinates are
     numeric arrays of exactly that depth with two numbers per position.
     """
-    poly = F.from_json(coordinates, POLYGON_TYPE)
-    multi = F.from_json(coordinates, MULTIPOLYGON_TYPE)
-    mp = F.when(geom_type == "Polygon", F.when(poly.isNotNull(), F.array(poly))).when(
-        geom_type == "MultiPolygon", multi
+    raw = F.when(geom_type == "Polygon", F.array(F.from_json(coordinates, POLYGON_TYPE))).when(
+        geom_type == "MultiPolygon", F.from_json(coordinates, MULTIPOLYGON_TYPE)
     )
-    return F.when(is_well_formed(mp), mp)
+    return let(raw, lambda mp: F.when(is_well_formed(mp), mp))
 
 
 def is_well_formed(mp: Column) -> Column:
@@ -263,7 +261,7 @@ def centroid(mp: Column) -> Column:
 
 def utm_zone(lon: Column) -> Column:
     """UTM zone number of a longitude: floor((lon + 180) / 6) + 1."""
-    return (F.floor((lon + 180) / 6) + 1).cast("int")
+    return (F.floor((lon + 180) / 6) + 1).try_cast("int")
 
 
 _N = WGS84_F / (2 - WGS84_F)
@@ -314,7 +312,7 @@ def _utm_ring(ring: Column, lon0_rad: Column) -> Column:
 
 def utm_area(mp: Column, zone: Column) -> Column:
     """Area in m^2 after projecting every vertex to the transverse Mercator of ``zone``."""
-    lon0 = F.radians(zone * 6 - 183)
+    lon0 = F.radians(zone.cast("double") * 6 - 183)
     return _mp_area(F.transform(mp, lambda part: F.transform(part, lambda r: _utm_ring(r, lon0))))
 
 
@@ -432,6 +430,7 @@ def _edges_self_intersect(e: Column) -> Column:
             F.sequence(i + 2, F.greatest(m - 1, i + 2)),
             lambda j: (j <= m - 1)
             & ~((i == 0) & (j == m - 1))
+            & _boxes_overlap(a, edge(j))
             & segments_intersect(
                 a["x1"], a["y1"], a["x2"], a["y2"],
                 edge(j)["x1"], edge(j)["y1"], edge(j)["x2"], edge(j)["y2"],
@@ -448,8 +447,18 @@ def _edges_self_intersect(e: Column) -> Column:
 
     idx = F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0)))
     return (m >= 2) & (
-        F.exists(idx, lambda i: (i <= m - 3) & nonadjacent(i))
-        | F.exists(idx, lambda i: ((i < m - 1) | (m >= 3)) & adjacent_overlap(i))
+        F.exists(idx, lambda i: ((i < m - 1) | (m >= 3)) & adjacent_overlap(i))
+        | F.exists(idx, lambda i: (i <= m - 3) & nonadjacent(i))
+    )
+
+
+def _boxes_overlap(a: Column, b: Column) -> Column:
+    """Bounding boxes of two edges overlap (closed): a cheap pre-check."""
+    return (
+        (F.greatest(a["x1"], a["x2"]) >= F.least(b["x1"], b["x2"]))
+        & (F.greatest(b["x1"], b["x2"]) >= F.least(a["x1"], a["x2"]))
+        & (F.greatest(a["y1"], a["y2"]) >= F.least(b["y1"], b["y2"]))
+        & (F.greatest(b["y1"], b["y2"]) >= F.least(a["y1"], a["y2"]))
     )
 
 

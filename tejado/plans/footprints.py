@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tejado.functions import geometry as G
 from tejado.operators import rules as R
+from tejado.operators.rows import keep_where
 from tejado.operators import spatial_index as S
 from tejado.plans import municipalities as M
 from tejado.sources.footprints import parse_lines, prop
@@ -29,6 +30,16 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(read_table(spark, data_dir, "footprint_lines"))
 
 
+def usable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed lines with a usable Polygon or MultiPolygon geometry."""
+    return keep_where(parsed_lines(spark, data_dir), F.col("mp").isNotNull())
+
+
+def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed lines that are JSON objects."""
+    return keep_where(parsed_lines(spark, data_dir), F.col("parse_ok"))
+
+
 def with_measures(p: DataFrame) -> DataFrame:
     """Add centroid, UTM zone and rounded UTM area (0.0 when unusable)."""
     p = p.withColumn("_cen", G.centroid(F.col("mp")))
@@ -59,7 +70,7 @@ def footprint_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footprint_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-weighted centroid of every usable footprint geometry."""
-    p = parsed_lines(spark, data_dir).where(F.col("mp").isNotNull())
+    p = usable_lines(spark, data_dir)
     c = G.centroid(F.col("mp"))
     return p.select("line_id", c.alias("c")).select(
         "line_id", F.col("c.lon").alias("centroid_lon"), F.col("c.lat").alias("centroid_lat")
@@ -68,19 +79,19 @@ def footprint_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footprint_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounding box of every usable footprint geometry."""
-    p = parsed_lines(spark, data_dir).where(F.col("mp").isNotNull())
+    p = usable_lines(spark, data_dir)
     return p.select("line_id", G.bounds(F.col("mp")).alias("b")).select("line_id", "b.*")
 
 
 def footprint_area_utm(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTM zone and roof area (m^2, 2 decimals) of every line that parses."""
-    p = with_measures(parsed_lines(spark, data_dir).where("parse_ok"))
+    p = with_measures(json_lines(spark, data_dir))
     return p.select("line_id", "zone", "area_m2")
 
 
 def footprint_area_web_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planar Web-Mercator area of every line that parses (0.0 when unusable)."""
-    p = parsed_lines(spark, data_dir).where("parse_ok")
+    p = json_lines(spark, data_dir)
     area = F.coalesce(F.when(F.col("mp").isNotNull(), G.web_mercator_area(F.col("mp"))), F.lit(0.0))
     return p.select("line_id", area.alias("area_m2"))
 
@@ -112,7 +123,7 @@ def assign_centroids(p: DataFrame, munis: DataFrame, cell: float = S.DEFAULT_CEL
 
 def assign_municipality_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipality whose polygon strictly contains each usable footprint's centroid."""
-    p = parsed_lines(spark, data_dir).where(F.col("mp").isNotNull())
+    p = usable_lines(spark, data_dir)
     c = G.centroid(F.col("mp"))
     p = p.select("line_id", c.alias("c")).select(
         "line_id", F.col("c.lon").alias("centroid_lon"), F.col("c.lat").alias("centroid_lat")
@@ -157,7 +168,7 @@ def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def footprint_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines the building load rejects, with every rule each one breaks."""
     c = classified_lines(spark, data_dir)
-    return c.where(F.size("violations") > 0).select("line_id", "dataset", "violations")
+    return keep_where(c, F.size("violations") > 0).select("line_id", "dataset", "violations")
 
 
 def _geometry_text(type_col: Column, coords_col: Column) -> Column:
@@ -182,7 +193,7 @@ def building_rows(assessed: DataFrame, load_time: Column | None = None, keep_fla
     load_time = load_time if load_time is not None else F.current_timestamp()
     matched = F.col("_mcode").isNotNull()
     extra = [matched.alias("assigned")] if keep_flag else []
-    return assessed.where(F.size("violations") == 0).select(
+    return keep_where(assessed, F.size("violations") == 0).select(
         F.col("line_id").alias("building_id"),
         F.col("dataset").alias("source"),
         F.when(matched, F.col("_mcode")).otherwise(F.coalesce(prop("municipality_code"), F.lit(""))).alias("municipality_code"),
@@ -255,7 +266,7 @@ def run_footprint_etl(
     quarantine_path = os.path.join(out_dir, "quarantine")
     rows = building_rows(assessed, load_time, keep_flag=True)
     rows.write.mode("overwrite").partitionBy("source").parquet(buildings_path)
-    c.where(F.size("violations") > 0).select(
+    keep_where(c, F.size("violations") > 0).select(
         "line_id", "dataset", "tile_id", "line_no", "ingested_at", "line", "violations"
     ).write.mode("overwrite").parquet(quarantine_path)
     b = spark.read.parquet(buildings_path).select(

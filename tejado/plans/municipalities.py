@@ -187,3 +187,65 @@ def municipality_layer_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("b.max_lat").alias("max_lat"),
         F.count("*").alias("n_municipalities"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the municipality queries return;
+# the tables are views under their own names.
+# ---------------------------------------------------------------------------
+
+MUNICIPALITY_LOAD_SQL = """
+WITH mapped AS (
+  SELECT feature_no,
+    coalesce(properties['mpio_cdpmp'], properties['Código DANE Municipio'], properties['codigo_dane'], '') AS codigo_dane,
+    coalesce(properties['mpio_cnmbr'], properties['Municipio'], properties['NOMBRE_MPIO'], '') AS nombre,
+    coalesce(properties['dpto_cnmbr'], properties['Departamento'], properties['NOMBRE_DPT'], '') AS departamento,
+    coalesce(properties['dpto_ccdgo'], properties['Código DANE Departamento'], '') AS codigo_departamento,
+    coalesce(properties['Subregión PDET'], '') AS subregion_pdet,
+    TRUE AS is_pdet,
+    geometry."type" AS geom_type,
+    geometry.coordinates AS coordinates,
+    coalesce(try_cast(properties['mpio_narea'] AS DOUBLE), 0.0) AS area_km2,
+    coalesce(try_cast(properties['mpio_nano'] AS INTEGER), 2024) AS anio,
+    coalesce(properties['mpio_tipo'], 'MUNICIPIO') AS tipo,
+    CASE geometry."type"
+      WHEN 'Polygon' THEN [try_cast(geometry.coordinates AS DOUBLE[][][])]
+      WHEN 'MultiPolygon' THEN try_cast(geometry.coordinates AS DOUBLE[][][][])
+    END AS mp
+  FROM municipality_features
+), checked AS (
+  SELECT *,
+    regexp_full_match(codigo_dane, '[0-9]{5}') AND nombre <> '' AND departamento <> ''
+    AND mp IS NOT NULL
+    AND list_bool_and(list_transform(mp, lambda part: part IS NOT NULL)) IS NOT FALSE
+    AND coalesce(list_bool_and(list_transform(flatten(mp), lambda r: r IS NOT NULL AND len(r) >= 4
+          AND list_bool_and(list_transform(r, lambda p: p IS NOT NULL AND len(p) = 2 AND p[1] IS NOT NULL AND p[2] IS NOT NULL))
+          AND r[1] = r[len(r)])), TRUE) AS ok
+  FROM mapped
+)
+SELECT codigo_dane, nombre, departamento, codigo_departamento, subregion_pdet, is_pdet, geom_type,
+       coordinates, area_km2, anio, tipo, feature_no
+FROM checked
+WHERE ok AND feature_no = (SELECT min(c2.feature_no) FROM checked c2 WHERE c2.ok AND c2.codigo_dane = checked.codigo_dane)
+"""
+
+MUNICIPALITIES_PER_DEPARTMENT_SQL = f"""
+WITH m AS ({MUNICIPALITY_LOAD_SQL}), g AS (
+  SELECT departamento, count(*) AS n_municipalities FROM m GROUP BY departamento
+)
+SELECT CAST(row_number() OVER (ORDER BY n_municipalities DESC, departamento) AS INTEGER) AS rank,
+       departamento, n_municipalities
+FROM g ORDER BY n_municipalities DESC, departamento LIMIT 10
+"""
+
+PDET_MUNICIPALITY_SAMPLE_SQL = f"""
+WITH m AS ({MUNICIPALITY_LOAD_SQL})
+SELECT codigo_dane, nombre, departamento FROM m WHERE is_pdet ORDER BY codigo_dane LIMIT 3
+"""
+
+MUNICIPALITY_DUPLICATE_CODES_SQL = MUNICIPALITY_LOAD_SQL.split("SELECT codigo_dane, nombre, departamento, codigo_departamento")[0] + """
+SELECT feature_no, codigo_dane, nombre,
+       (SELECT min(c2.feature_no) FROM checked c2 WHERE c2.ok AND c2.codigo_dane = checked.codigo_dane) AS kept_feature_no
+FROM checked
+WHERE ok AND feature_no > (SELECT min(c2.feature_no) FROM checked c2 WHERE c2.ok AND c2.codigo_dane = checked.codigo_dane)
+"""

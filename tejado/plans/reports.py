@@ -389,3 +389,141 @@ def area_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10
         "source", "municipality_code", "n_buildings",
         F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"), F.col("p")[2].alias("p99"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the store reports return; the
+# tables are views under their own names.
+# ---------------------------------------------------------------------------
+
+_MUNIS = M.MUNICIPALITY_LOAD_SQL
+
+GENERAL_STATISTICS_SQL = f"""
+SELECT (SELECT count(*) FROM ({_MUNIS})) AS municipios_pdet,
+  count(*) FILTER (WHERE source = 'Microsoft') AS edificios_microsoft,
+  count(*) FILTER (WHERE source = 'Google') AS edificios_google,
+  coalesce(sum(area_m2) FILTER (WHERE source = 'Microsoft'), 0.0) AS area_total_ms_m2,
+  coalesce(avg(area_m2) FILTER (WHERE source = 'Microsoft'), 0.0) AS area_promedio_ms_m2,
+  coalesce(sum(area_m2) FILTER (WHERE source = 'Google'), 0.0) AS area_total_gg_m2,
+  coalesce(avg(area_m2) FILTER (WHERE source = 'Google'), 0.0) AS area_promedio_gg_m2
+FROM building_docs
+"""
+
+MUNICIPALITY_AREA_STATS_SQL = """
+SELECT source, municipality_code, min(municipality_name) AS name, min(department) AS department,
+       count(*) AS n_buildings, sum(area_m2) AS area_total_m2, avg(area_m2) AS area_mean_m2
+FROM building_docs GROUP BY source, municipality_code
+"""
+
+TOP_MUNICIPALITIES_BY_AREA_SQL = """
+WITH g AS (
+  SELECT source, municipality_code, min(municipality_name) AS municipio, min(department) AS departamento,
+         count(*) AS num_edificios, sum(area_m2) AS area_total_m2, avg(area_m2) AS area_promedio_m2
+  FROM building_docs GROUP BY source, municipality_code
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY area_total_m2 DESC, municipality_code) AS rk FROM g
+)
+SELECT source AS fuente, CAST(rk AS INTEGER) AS rank, municipality_code AS _id, municipio, departamento, num_edificios,
+       area_total_m2, area_promedio_m2, area_total_m2 / 1000000 AS area_total_km2,
+       municipio || ', ' || departamento AS label
+FROM r WHERE rk <= 15
+"""
+
+SOURCE_TOTALS_SQL = """
+SELECT source, count(*) AS n_buildings, sum(area_m2) / 1000000 AS area_total_km2 FROM building_docs GROUP BY source
+"""
+
+TOP_MUNICIPALITY_NAMES_BY_COUNT_SQL = """
+WITH g AS (SELECT municipality_name, count(*) AS n_buildings, sum(area_m2) AS area_total_m2
+           FROM building_docs GROUP BY municipality_name)
+SELECT CAST(row_number() OVER (ORDER BY n_buildings DESC, municipality_name) AS INTEGER) AS rank,
+       municipality_name, n_buildings, area_total_m2
+FROM g ORDER BY n_buildings DESC, municipality_name LIMIT 5
+"""
+
+MUNICIPALITY_TOTALS_SORTED_SQL = """
+WITH g AS (SELECT municipality_code, count(*) AS n_buildings, sum(area_m2) AS area_total_m2
+           FROM building_docs WHERE municipality_code <> '' GROUP BY municipality_code)
+SELECT CAST(row_number() OVER (ORDER BY area_total_m2 DESC, municipality_code) AS INTEGER) AS position,
+       municipality_code, n_buildings, area_total_m2
+FROM g
+"""
+
+_BY_CODE_SQL = """
+SELECT municipality_code,
+  count(*) FILTER (WHERE source = 'Microsoft') AS n_ms,
+  coalesce(sum(area_m2) FILTER (WHERE source = 'Microsoft'), 0.0) AS area_ms_m2,
+  count(*) FILTER (WHERE source = 'Google') AS n_google,
+  coalesce(sum(area_m2) FILTER (WHERE source = 'Google'), 0.0) AS area_google_m2
+FROM building_docs WHERE municipality_code <> '' GROUP BY municipality_code
+"""
+
+SOURCE_COMPARISON_SQL = f"""
+SELECT * FROM ({_BY_CODE_SQL}) WHERE n_ms > 0 AND n_google > 0
+"""
+
+SOURCE_COMPARISON_DETAILED_SQL = f"""
+SELECT municipality_code, n_ms, area_ms_m2, n_google, area_google_m2,
+  n_ms - n_google AS diff_n, area_ms_m2 - area_google_m2 AS diff_area_m2,
+  CASE WHEN n_google = 0 THEN NULL ELSE n_ms::DOUBLE / n_google END AS ratio_n,
+  CASE WHEN area_google_m2 = 0 THEN NULL ELSE area_ms_m2 / area_google_m2 END AS ratio_area
+FROM ({_BY_CODE_SQL}) WHERE n_ms > 0 OR n_google > 0
+"""
+
+MEAN_CONFIDENCE_BY_MUNICIPALITY_SQL = """
+SELECT source, municipality_code, count(*) AS n_buildings, count(metadata.confidence) AS n_with_confidence,
+       avg(metadata.confidence) AS mean_confidence
+FROM building_docs GROUP BY source, municipality_code
+"""
+
+CONFIDENT_BUILDINGS_SQL = """
+SELECT doc_id, source, municipality_code, area_m2, metadata.confidence AS confidence
+FROM building_docs WHERE metadata.confidence >= 0.8
+"""
+
+MUNICIPALITY_LOAD_BY_SOURCE_COUNTS_SQL = """
+SELECT source, department, count(*) AS n_buildings, sum(area_m2) AS area_total_m2,
+       count(DISTINCT CASE WHEN municipality_code <> '' THEN municipality_code END) AS n_municipalities
+FROM building_docs GROUP BY source, department
+"""
+
+BUILDING_MUNICIPALITY_LOOKUP_SQL = f"""
+SELECT d.doc_id, d.municipality_code, m.nombre, m.codigo_departamento, m.subregion_pdet, m.is_pdet
+FROM building_docs d LEFT JOIN ({_MUNIS}) m ON d.municipality_code = m.codigo_dane
+"""
+
+ORPHAN_MUNICIPALITY_CODES_SQL = f"""
+SELECT doc_id, municipality_code, source FROM building_docs d
+WHERE municipality_code <> '' AND NOT EXISTS (SELECT 1 FROM ({_MUNIS}) m WHERE m.codigo_dane = d.municipality_code)
+"""
+
+SUBREGION_SOURCE_ROLLUP_SQL = f"""
+SELECT m.subregion_pdet, d.source, count(*) AS n_buildings, sum(d.area_m2) AS area_total_m2
+FROM building_docs d JOIN ({_MUNIS}) m ON d.municipality_code = m.codigo_dane
+GROUP BY ROLLUP (m.subregion_pdet, d.source)
+"""
+
+ASSIGNMENT_COVERAGE_SQL = """
+WITH s(source) AS (VALUES ('Microsoft'), ('Google')),
+g AS (SELECT s.source, count(d.source) AS n_total, count(d.municipality_code) AS n_with_field,
+             count(*) FILTER (WHERE d.municipality_code <> '') AS n_assigned
+      FROM s LEFT JOIN building_docs d ON d.source = s.source GROUP BY s.source)
+SELECT source, n_total, n_with_field, n_assigned,
+       CASE WHEN n_total = 0 THEN NULL ELSE round(n_assigned * 100.0 / n_total, 2) END AS pct_assigned,
+       n_total > 0 AND n_assigned * 2 > n_total AS passed
+FROM g
+"""
+
+VALIDATE_BUILDING_DOCS_SQL = """
+WITH v AS (
+  SELECT doc_id, list_sort(list_filter([
+    CASE WHEN geometry IS NULL OR geometry."type" NOT IN ('Polygon', 'MultiPolygon') THEN 'geometry_type' END,
+    CASE WHEN area_m2 < 0 THEN 'area_min' END,
+    CASE WHEN source IS NULL OR source NOT IN ('Microsoft', 'Google') THEN 'source_enum' END,
+    CASE WHEN metadata.confidence IS NOT NULL AND (metadata.confidence < 0 OR metadata.confidence > 1) THEN 'confidence_range' END,
+    CASE WHEN metadata IS NULL OR metadata.fecha_carga IS NULL THEN 'load_date_required' END
+  ], lambda x: x IS NOT NULL)) AS violations
+  FROM building_docs
+)
+SELECT doc_id, violations FROM v WHERE len(violations) > 0
+"""
