@@ -527,3 +527,84 @@ def square_ring(lon: Column, lat: Column, half: float) -> Column:
         F.array(lon - h, lat + h),
         F.array(lon - h, lat - h),
     )
+
+
+# ---------------------------------------------------------------------------
+# shape against a box
+# ---------------------------------------------------------------------------
+
+def _box_edges(box) -> Column:
+    x0, y0, x1, y1 = (float(v) for v in box)
+    corners = [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
+    return F.array(*[
+        F.struct(_lit(a[0]).alias("x1"), _lit(a[1]).alias("y1"), _lit(b[0]).alias("x2"), _lit(b[1]).alias("y2"))
+        for a, b in zip(corners, corners[1:] + corners[:1])
+    ])
+
+
+def part_edges(part: Column) -> Column:
+    """All edges of all rings of one polygon part."""
+    return F.flatten(F.transform(part, ring_edges))
+
+
+def intersects_box(mp: Column, box) -> Column:
+    """The shape and the closed box share at least one point: a vertex in the
+    box, a box corner inside or on the shape, or an edge crossing the box."""
+    x0, y0, x1, y1 = (float(v) for v in box)
+    b = bounds(mp)
+    envelope = (b["min_lon"] <= x1) & (b["max_lon"] >= x0) & (b["min_lat"] <= y1) & (b["max_lat"] >= y0)
+    vertex_in = F.exists(
+        all_positions(mp), lambda p: F.get(p, 0).between(x0, x1) & F.get(p, 1).between(y0, y1)
+    )
+    corners = [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
+    corner_in = F.exists(
+        mp,
+        lambda part: let(
+            part_edges(part),
+            lambda e: F.greatest(*[inside_or_on(_lit(cx), _lit(cy), e) for cx, cy in corners]),
+        ),
+    )
+    box_e = _box_edges(box)
+    crossing = F.exists(
+        mp_edges(mp),
+        lambda e: F.exists(
+            box_e, lambda q: segments_intersect(e["x1"], e["y1"], e["x2"], e["y2"], q["x1"], q["y1"], q["x2"], q["y2"])
+        ),
+    )
+    return envelope & (vertex_in | corner_in | crossing)
+
+
+# ---------------------------------------------------------------------------
+# repair
+# ---------------------------------------------------------------------------
+
+def _dedupe_consecutive(ring: Column) -> Column:
+    return F.transform(
+        F.filter(
+            F.transform(ring, lambda p, i: F.struct(p.alias("p"), i.alias("i"))),
+            lambda s: (s["i"] == 0) | (s["p"] != F.get(ring, s["i"] - 1)),
+        ),
+        lambda s: s["p"],
+    )
+
+
+def _close_ring(ring: Column) -> Column:
+    return F.when(
+        (F.size(ring) > 0) & ~ring_is_closed(ring), F.concat(ring, F.array(F.get(ring, 0)))
+    ).otherwise(ring)
+
+
+def repair_multipolygon(mp: Column) -> Column:
+    """Drop consecutive repeated positions, close open rings, orient outer
+    rings counter-clockwise and holes clockwise (plane lon/lat)."""
+    fixed = F.transform(mp, lambda part: F.transform(part, lambda r: _close_ring(_dedupe_consecutive(r))))
+    return F.transform(
+        fixed,
+        lambda part: F.transform(
+            part,
+            lambda ring, k: let(
+                _ring_signed_area(_lonlat_xy(ring)),
+                lambda a: F.when(((k == 0) & (a < 0)) | ((k > 0) & (a > 0)), F.reverse(ring)).otherwise(ring),
+            ),
+        ),
+    )
