@@ -175,6 +175,11 @@ def _geometry_text(type_col: Column, coords_col: Column) -> Column:
     return F.concat(F.lit('{"type":"'), type_col, F.lit('","coordinates":'), coords_col, F.lit("}"))
 
 
+BUILDING_SCHEMA = (
+    "building_id bigint, source string, municipality_code string, municipality_name string, "
+    "department string, area_m2 double, confidence double, centroid_lon double, centroid_lat double, "
+    "geometry string, fecha_carga timestamp"
+)
 BUILDING_COLUMNS = (
     "building_id", "source", "municipality_code", "municipality_name", "department", "area_m2",
     "confidence", "centroid_lon", "centroid_lat", "geometry", "fecha_carga",
