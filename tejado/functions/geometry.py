@@ -608,3 +608,74 @@ def repair_multipolygon(mp: Column) -> Column:
             ),
         ),
     )
+
+
+# ---------------------------------------------------------------------------
+# polygon intersection area
+# ---------------------------------------------------------------------------
+
+def _edge_box_overlap(e: Column, f: Column) -> Column:
+    return (
+        (F.greatest(e["x1"], e["x2"]) >= F.least(f["x1"], f["x2"]))
+        & (F.greatest(f["x1"], f["x2"]) >= F.least(e["x1"], e["x2"]))
+        & (F.greatest(e["y1"], e["y2"]) >= F.least(f["y1"], f["y2"]))
+        & (F.greatest(f["y1"], f["y2"]) >= F.least(e["y1"], e["y2"]))
+    )
+
+
+def _split_params(e: Column, f: Column) -> Column:
+    """Parameters t in [0, 1] along edge e where it meets edge f (crossing,
+    touching, or the ends of a collinear overlap)."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    ex, ey = f["x2"] - f["x1"], f["y2"] - f["y1"]
+    wx, wy = f["x1"] - e["x1"], f["y1"] - e["y1"]
+    denom = dx * ey - dy * ex
+    t = (wx * ey - wy * ex) / denom
+    u = (wx * dy - wy * dx) / denom
+    len2 = dx * dx + dy * dy
+    tr = (wx * dx + wy * dy) / len2
+    ts = ((f["x2"] - e["x1"]) * dx + (f["y2"] - e["y1"]) * dy) / len2
+    empty = F.array().cast("array<double>")
+    crossing = F.when(t.between(0, 1) & u.between(0, 1), F.array(t)).otherwise(empty)
+    collinear = F.filter(F.array(tr, ts), lambda v: v.between(0, 1))
+    return F.when(len2 == 0, empty).when(denom != 0, crossing).when(
+        (wx * dy - wy * dx) == 0, collinear
+    ).otherwise(empty)
+
+
+def _inside_pieces(edges: Column, other: Column, keep_shared: bool, x0: Column, y0: Column) -> Column:
+    """Sum of x dy (as shoelace terms relative to (x0, y0)) over the pieces of
+    ``edges`` that lie inside the region of ``other``. With ``keep_shared``
+    pieces lying on an equally directed edge of ``other`` count too, so a
+    shared boundary is counted exactly once."""
+
+    def edge_term(e):
+        near = F.filter(other, lambda f: _edge_box_overlap(e, f))
+        ts = F.array_sort(F.array_distinct(F.concat(
+            F.array(_lit(0), _lit(1)), F.flatten(F.transform(near, lambda f: _split_params(e, f)))
+        )))
+        dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+
+        def piece(k):
+            t0, t1 = F.get(ts, k), F.get(ts, k + 1)
+            tm = (t0 + t1) / 2
+            mx, my = e["x1"] + tm * dx, e["y1"] + tm * dy
+            ax, ay = e["x1"] + t0 * dx - x0, e["y1"] + t0 * dy - y0
+            bx, by = e["x1"] + t1 * dx - x0, e["y1"] + t1 * dy - y0
+            on_same = F.exists(near, lambda f: point_on_segment(mx, my, f["x1"], f["y1"], f["x2"], f["y2"])
+                               & ((dx * (f["x2"] - f["x1"]) + dy * (f["y2"] - f["y1"])) > 0))
+            on_any = on_any_edge(mx, my, near)
+            counted = F.when(on_any, on_same if keep_shared else F.lit(False)).otherwise(crossing_parity(mx, my, other))
+            return F.when((t1 > t0) & counted, (ax * by - bx * ay) / 2).otherwise(_lit(0))
+
+        return F.aggregate(F.sequence(F.lit(0), F.greatest(F.size(ts) - 2, F.lit(0))), _lit(0), lambda acc, k: acc + piece(k))
+
+    return F.aggregate(edges, _lit(0), lambda acc, e: acc + edge_term(e))
+
+
+def intersection_area(edges_a: Column, edges_b: Column) -> Column:
+    """Planar area shared by two polygon regions given as edge lists with outer
+    rings counter-clockwise and holes clockwise (see ``repair_multipolygon``)."""
+    first = F.get(edges_a, 0)
+    x0, y0 = first["x1"], first["y1"]
+    return _inside_pieces(edges_a, edges_b, True, x0, y0) + _inside_pieces(edges_b, edges_a, False, x0, y0)

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 import uuid
 
 import pandas as pd
@@ -36,26 +35,15 @@ from tejado.plans import footprints as FP
 from tejado.plans import municipalities as M
 from tejado.plans.quality import _canonical_properties
 from tejado.sources.footprints import parse_lines, prop
+from tejado.session import checkpoint_dir
 from tejado.sources.tables import read_table
 
 LINES_TABLE = "footprint_lines"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run under ``spark.checkpoint.dir``.
-
-    When the setting is missing and Spark runs in local mode (tests, a
-    laptop), a private temporary folder is created and set instead.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="tejado-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    """A fresh folder for one run under the session's checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
