@@ -7,9 +7,19 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tejado") -> SparkSession:
-    """A session with the settings the jobs assume: UTC time, AQE on, UI off."""
-    return (
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "tejado",
+    checkpoint: str | None = None,
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC time, AQE on, UI off.
+
+    ``checkpoint`` names the shared folder for checkpoints and stream state
+    (``spark.checkpoint.dir``); it is a start-up setting and cannot be changed
+    on a running session.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -18,23 +28,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
+    return builder.getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session.
 
-    On a cluster the setting must name a shared folder. Only in local mode
-    (tests, a single machine) is a private temporary folder created when the
-    setting is missing.
+    It is the folder named by ``spark.checkpoint.dir`` (or one already given
+    to ``setCheckpointDir``). On a cluster that setting must name a shared
+    folder; only in local mode (tests, a single machine) is a private
+    temporary folder created when it is missing.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="tejado-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return base
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tejado-ckpt-"))
+    return sc.getCheckpointDir()
