@@ -12,12 +12,15 @@ def build_session(
     shuffle_partitions: int = 8,
     app: str = "tejado",
     checkpoint: str | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """A session with the settings the jobs assume: UTC time, AQE on, UI off.
 
     ``checkpoint`` names the shared folder for checkpoints and stream state
     (``spark.checkpoint.dir``); it is a start-up setting and cannot be changed
-    on a running session.
+    on a running session. ``driver_memory`` sizes the driver JVM, which in
+    local mode also runs every task; like the checkpoint folder it only
+    takes effect when the session starts the JVM.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -31,6 +34,8 @@ def build_session(
     )
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
