@@ -644,31 +644,44 @@ def _split_params(e: Column, f: Column) -> Column:
 
 
 def _inside_pieces(edges: Column, other: Column, keep_shared: bool, x0: Column, y0: Column) -> Column:
-    """Sum of x dy (as shoelace terms relative to (x0, y0)) over the pieces of
+    """Sum of shoelace terms (relative to (x0, y0)) over the pieces of
     ``edges`` that lie inside the region of ``other``. With ``keep_shared``
     pieces lying on an equally directed edge of ``other`` count too, so a
-    shared boundary is counted exactly once."""
+    shared boundary is counted exactly once.
 
-    def edge_term(e):
-        near = F.filter(other, lambda f: _edge_box_overlap(e, f))
+    Every intermediate array (the edges of ``other`` near an edge, the split
+    parameters along it) is bound once with ``let``; referencing it again
+    would make the interpreter recompute it at each use.
+    """
+
+    def piece(e, near, s):
+        dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        t0, t1 = s["t0"], s["t1"]
+        mx = e["x1"] + (t0 + t1) / 2 * dx
+        my = e["y1"] + (t0 + t1) / 2 * dy
+        ax, ay = e["x1"] + t0 * dx - x0, e["y1"] + t0 * dy - y0
+        bx, by = e["x1"] + t1 * dx - x0, e["y1"] + t1 * dy - y0
+        on_same = F.exists(near, lambda f: point_on_segment(mx, my, f["x1"], f["y1"], f["x2"], f["y2"])
+                           & ((dx * (f["x2"] - f["x1"]) + dy * (f["y2"] - f["y1"])) > 0))
+        on_any = on_any_edge(mx, my, near)
+        counted = F.when(on_any, on_same if keep_shared else F.lit(False)).otherwise(crossing_parity(mx, my, other))
+        return F.when((t1 > t0) & counted, (ax * by - bx * ay) / 2).otherwise(_lit(0))
+
+    def with_splits(e, near):
         ts = F.array_sort(F.array_distinct(F.concat(
             F.array(_lit(0), _lit(1)), F.flatten(F.transform(near, lambda f: _split_params(e, f)))
         )))
-        dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        return let(ts, lambda t: F.aggregate(
+            F.transform(
+                F.sequence(F.lit(0), F.greatest(F.size(t) - 2, F.lit(0))),
+                lambda k: F.struct(F.get(t, k).alias("t0"), F.get(t, k + 1).alias("t1")),
+            ),
+            _lit(0),
+            lambda acc, s: acc + piece(e, near, s),
+        ))
 
-        def piece(k):
-            t0, t1 = F.get(ts, k), F.get(ts, k + 1)
-            tm = (t0 + t1) / 2
-            mx, my = e["x1"] + tm * dx, e["y1"] + tm * dy
-            ax, ay = e["x1"] + t0 * dx - x0, e["y1"] + t0 * dy - y0
-            bx, by = e["x1"] + t1 * dx - x0, e["y1"] + t1 * dy - y0
-            on_same = F.exists(near, lambda f: point_on_segment(mx, my, f["x1"], f["y1"], f["x2"], f["y2"])
-                               & ((dx * (f["x2"] - f["x1"]) + dy * (f["y2"] - f["y1"])) > 0))
-            on_any = on_any_edge(mx, my, near)
-            counted = F.when(on_any, on_same if keep_shared else F.lit(False)).otherwise(crossing_parity(mx, my, other))
-            return F.when((t1 > t0) & counted, (ax * by - bx * ay) / 2).otherwise(_lit(0))
-
-        return F.aggregate(F.sequence(F.lit(0), F.greatest(F.size(ts) - 2, F.lit(0))), _lit(0), lambda acc, k: acc + piece(k))
+    def edge_term(e):
+        return let(F.filter(other, lambda f: _edge_box_overlap(e, f)), lambda near: with_splits(e, near))
 
     return F.aggregate(edges, _lit(0), lambda acc, e: acc + edge_term(e))
 
