@@ -111,10 +111,14 @@ def municipality_attributes(munis: DataFrame) -> DataFrame:
     return F.broadcast(attrs) if n <= MAX_BROADCAST_MUNICIPALITIES else attrs
 
 
-def assign_centroids(p: DataFrame, munis: DataFrame, cell: float = S.DEFAULT_CELL_DEG) -> DataFrame:
+def assign_centroids(
+    p: DataFrame, munis: DataFrame, cell: float = S.DEFAULT_CELL_DEG, index: S.GridIndex | None = None
+) -> DataFrame:
     """Add ``_mcode``, ``_mname``, ``_mdept``: the municipality with the smallest
-    code whose polygon strictly contains the centroid (null when none)."""
-    index = S.build_index(munis, cell)
+    code whose polygon strictly contains the centroid (null when none).
+    A job that assigns several inputs against the same layer passes the
+    ``index`` it built once."""
+    index = index if index is not None else S.build_index(munis, cell)
     j = S.containing_codes(p, index, "centroid_lon", "centroid_lat", "_codes")
     j = j.withColumn("_match", F.get(F.col("_codes"), 0)).drop("_codes")
     attrs = municipality_attributes(munis)
@@ -186,9 +190,9 @@ BUILDING_COLUMNS = (
 )
 
 
-def assess(c: DataFrame, munis: DataFrame) -> DataFrame:
+def assess(c: DataFrame, munis: DataFrame, index: S.GridIndex | None = None) -> DataFrame:
     """Classified lines with measures and centroid assignment (all lines)."""
-    return assign_centroids(with_measures(c), munis)
+    return assign_centroids(with_measures(c), munis, index=index)
 
 
 def building_rows(assessed: DataFrame, load_time: Column | None = None, keep_flag: bool = False) -> DataFrame:

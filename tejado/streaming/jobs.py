@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tejado.operators import rules as R
+from tejado.operators import spatial_index as S
 from tejado.operators.rows import keep_where
 from tejado.plans import footprints as FP
 from tejado.plans import municipalities as M
@@ -226,6 +227,8 @@ def incremental_load(
     quarantine = os.path.join(out_dir, "quarantine")
     munis, _ = M.load_frames(features)
     munis = munis.cache()
+    # one index of the layer serves every batch
+    index = S.build_index(munis)
     done = 0
     for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         if stop_after is not None and done >= stop_after:
@@ -237,7 +240,7 @@ def incremental_load(
                 handled = existing.where(F.col("batch") != i).select(F.col(id_col).alias("line_id"))
                 batch = batch.join(handled, "line_id", "left_anti")
         c = parse_lines(batch).withColumn("violations", R.violations(FP.building_rules()))
-        rows = FP.building_rows(FP.assess(c, munis)).withColumn("batch", F.lit(i))
+        rows = FP.building_rows(FP.assess(c, munis, index)).withColumn("batch", F.lit(i))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(buildings)
         keep_where(c, F.size("violations") > 0).select(
             "line_id", "dataset", "ingested_at", "violations", F.lit(i).alias("batch")
