@@ -25,7 +25,8 @@ COUNTRY_MARKERS = ("colombia", "countryname=colombia", "regionname=southamerica"
 ASSET_ROLES = ("parquet", "data", "geojson")
 # Query-string keys that mark a signed download URL.
 SIGNATURE_KEYS = ("sig=", "se=", "sv=")
-MAX_BROADCAST_ITEMS = 5_000_000
+# Largest id set (catalogue items, fetched tiles) that is broadcast; above it joins shuffle.
+MAX_BROADCAST_ITEMS = 1_000_000
 
 
 def _contains_marker(text: Column) -> Column:

@@ -39,13 +39,19 @@ def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
 # municipality feature lines
 # ---------------------------------------------------------------------------
 
+def feature_line(geometry: Column, properties: Column) -> Column:
+    """A GeoJSON feature line with exactly two members: the geometry
+    (``struct<type, coordinates text>``; JSON null when null) and the
+    properties map (``{}`` when null; null values stay null)."""
+    geom = F.when(geometry.isNotNull(), geometry_json(geometry["type"], geometry["coordinates"]))
+    props = F.coalesce(properties, F.create_map().cast("map<string,string>"))
+    return F.to_json(F.struct(geom.alias("geometry"), props.alias("properties")), KEEP_NULLS)
+
+
 def municipality_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One GeoJSON line per raw municipality feature: geometry and properties only."""
     f = read_table(spark, data_dir, "municipality_features")
-    g = F.col("geometry")
-    geom = F.when(g.isNotNull(), geometry_json(g["type"], g["coordinates"]))
-    line = F.to_json(F.struct(geom.alias("geometry"), F.coalesce(F.col("properties"), F.create_map().cast("map<string,string>")).alias("properties")), KEEP_NULLS)
-    return f.select("feature_no", line.alias("line"))
+    return f.select("feature_no", feature_line(F.col("geometry"), F.col("properties")).alias("line"))
 
 
 # ---------------------------------------------------------------------------
@@ -131,6 +137,8 @@ def prepared_documents(lines: DataFrame) -> DataFrame:
 
 
 def load_prepared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building documents mapped from every raw line whose properties already
+    carry area and municipality (see ``prepared_documents``)."""
     return prepared_documents(read_table(spark, data_dir, "footprint_lines"))
 
 
@@ -140,3 +148,9 @@ def prepared_load_counts(docs: DataFrame) -> DataFrame:
         "pct_success",
         F.round(F.try_divide(F.col("loaded") * 100.0, F.col("loaded") + F.col("errors")), 2),
     )
+
+
+def prepared_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row report of loading the prepared feature lines: documents loaded,
+    lines rejected as errors and the success percentage."""
+    return prepared_load_counts(load_prepared_lines(spark, data_dir))

@@ -96,6 +96,22 @@ def footprint_area_web_mercator(spark: SparkSession, data_dir: str) -> DataFrame
     return p.select("line_id", area.alias("area_m2"))
 
 
+def utm_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset and UTM zone: footprints, total and mean UTM area.
+
+    Shows which projection zones a delivery spans (a longitude shifted out
+    of the country lands in a foreign zone); lines without a usable geometry
+    form the null zone with area 0. A partial aggregate, so a hot zone is
+    summed map-side.
+    """
+    p = with_measures(json_lines(spark, data_dir))
+    return p.groupBy("dataset", "zone").agg(
+        F.count("*").alias("n_footprints"),
+        F.sum("area_m2").alias("area_total_m2"),
+        F.avg("area_m2").alias("area_mean_m2"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # assignment
 # ---------------------------------------------------------------------------

@@ -17,7 +17,8 @@ from tejado.plans import footprints as FP
 from tejado.sources.footprints import parse_lines, prop
 from tejado.sources.tables import read_table
 
-MAX_BROADCAST_TILES = 5_000_000
+# Largest per-tile table that is broadcast; above it the join shuffles on tile_id.
+MAX_BROADCAST_TILES = 1_000_000
 
 
 def _small(df: DataFrame, limit: int = MAX_BROADCAST_TILES) -> DataFrame:
@@ -116,3 +117,31 @@ def distinct_tiles_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
         F.approx_count_distinct("tile_id", rsd).alias("n_tiles"),
         F.approx_count_distinct(code, rsd).alias("n_codes"),
     )
+
+
+# Independent statements for DuckDB over the raw tables (default parameters).
+LATE_LINE_REPORT_SQL = """
+WITH f AS (
+  SELECT tile_id, min(ingested_at) AS first_ingested_at FROM footprint_lines GROUP BY tile_id
+)
+SELECT l.tile_id, f.first_ingested_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE l.ingested_at > f.first_ingested_at + INTERVAL 1 DAY) AS n_late,
+       date_diff('microsecond', f.first_ingested_at, max(l.ingested_at)) / 3600000000.0 AS max_delay_hours
+FROM footprint_lines l JOIN f ON l.tile_id = f.tile_id
+GROUP BY l.tile_id, f.first_ingested_at
+HAVING count(*) FILTER (WHERE l.ingested_at > f.first_ingested_at + INTERVAL 1 DAY) > 0
+"""
+
+TILE_LINE_COUNTS_SQL = """
+WITH p AS (
+  SELECT tile_id, line_no, coalesce(json_type(TRY_CAST(line AS JSON)) = 'OBJECT', false) AS parse_ok
+  FROM footprint_lines
+), t AS (
+  SELECT tile_id, count(*) AS n_lines, count(*) FILTER (WHERE NOT parse_ok) AS n_unparsable,
+         max(line_no) AS max_line_no
+  FROM p GROUP BY tile_id
+)
+SELECT coalesce(i.item_id, t.tile_id) AS tile_id, i.collection, i.item_id IS NOT NULL AS in_catalogue,
+       coalesce(t.n_lines, 0) AS n_lines, coalesce(t.n_unparsable, 0) AS n_unparsable, t.max_line_no
+FROM tile_items i FULL OUTER JOIN t ON i.item_id = t.tile_id
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tejado.operators.quantiles import exact_percentiles
 from tejado.plans import municipalities as M
 from tejado.sources.tables import read_table
 
@@ -276,6 +277,18 @@ def collection_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Independent statement of ``collection_census`` for DuckDB, over the
+# independent statement of the municipality load.
+COLLECTION_CENSUS_SQL = f"""
+WITH m AS ({M.MUNICIPALITY_LOAD_SQL})
+SELECT 'municipalities' AS collection, count(*) AS n_rows, count(*) > 0 AS non_empty FROM m
+UNION ALL
+SELECT 'buildings_microsoft', count(*), count(*) > 0 FROM building_docs WHERE source = 'Microsoft'
+UNION ALL
+SELECT 'buildings_google', count(*), count(*) > 0 FROM building_docs WHERE source = 'Google'
+"""
+
+
 def assignment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: share of buildings with a municipality code; passes above one half."""
     g = docs(spark, data_dir).where(F.col("source").isin(*SOURCES)).groupBy("source").agg(
@@ -364,21 +377,34 @@ def validate_building_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings outside [q1 - 1.5 iqr, q3 + 1.5 iqr] of their source's stored areas.
 
-    Quartiles are exact (linear interpolation). Spark's exact percentile keeps
-    one counter per distinct value of the group, combined map-side, so memory
-    follows the number of distinct stored areas per source, not the row count.
+    Quartiles are exact (linear interpolation between closest ranks), found
+    with ``exact_percentiles``: a sketch brackets each quartile and only the
+    values inside the bracket are counted, so no task holds a source's areas.
     """
     d = docs(spark, data_dir).select("doc_id", "source", "area_m2")
-    q = d.groupBy("source").agg(F.percentile("area_m2", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    q = q.select("source", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    q = exact_percentiles(d, ["source"], "area_m2", [0.25, 0.75])
+    q = q.select("source", F.col("percentiles")[0].alias("q1"), F.col("percentiles")[1].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = d.join(F.broadcast(q), "source")  # one row per source
+    j = d.join(_small(q), "source")  # one row per source
     kind = F.when(F.col("area_m2") < F.col("q1") - 1.5 * F.col("iqr"), "low").when(
         F.col("area_m2") > F.col("q3") + 1.5 * F.col("iqr"), "high"
     )
     return j.select("doc_id", "source", "area_m2", kind.alias("kind")).where(F.col("kind").isNotNull())
 
 
+# Independent statement of ``area_outliers`` for DuckDB (quantile_cont interpolates linearly).
+AREA_OUTLIERS_SQL = """
+WITH q AS (
+  SELECT source, quantile_cont(area_m2, 0.25) AS q1, quantile_cont(area_m2, 0.75) AS q3
+  FROM building_docs GROUP BY source
+)
+SELECT d.doc_id, d.source, d.area_m2,
+       CASE WHEN d.area_m2 < q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS kind
+FROM building_docs d JOIN q ON d.source = q.source
+WHERE d.area_m2 < q.q1 - 1.5 * (q.q3 - q.q1) OR d.area_m2 > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+
 def area_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of area per (source, code), mergeable sketches per task."""
     g = docs(spark, data_dir).groupBy("source", "municipality_code").agg(

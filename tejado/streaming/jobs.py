@@ -34,7 +34,7 @@ from tejado.operators import spatial_index as S
 from tejado.operators.rows import keep_where
 from tejado.plans import footprints as FP
 from tejado.plans import municipalities as M
-from tejado.plans.quality import _canonical_properties
+from tejado.plans.quality import feature_copy_key
 from tejado.sources.footprints import parse_lines, prop
 from tejado.session import checkpoint_dir
 from tejado.sources.tables import read_table
@@ -156,18 +156,20 @@ def _dedup_group(key, pdfs, state: GroupState):
     yield pd.DataFrame(keep, columns=["line_id", "dataset", "ingested_at"])
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "7 days") -> DataFrame:
     """Run the de-duplicating stream to the end of the available input; return
-    the written lines. Unparsable lines go to ``out_dir/unparsable``."""
+    the written lines. Unparsable lines go to ``out_dir/unparsable``.
+
+    ``lateness`` is the watermark delay: a feature's state lives until the
+    watermark passes its last written copy plus seven days, and Spark drops
+    input rows that arrive behind the watermark. Set it to the largest arrival
+    delay a source can have; state grows with it."""
     parsed = parse_lines(line_stream(spark, data_dir))
     usable = parsed.where(F.col("mp").isNotNull())
-    key = F.concat_ws(
-        "|", F.col("dataset"), F.col("geom_type"), F.to_json(F.col("mp")), _canonical_properties(F.col("props"))
-    )
-    keyed = usable.select(F.sha2(key, 256).alias("copy_key"), key.alias("_k"), "line_id", "dataset", "ingested_at")
+    keyed = usable.select(feature_copy_key().alias("copy_key"), "line_id", "dataset", "ingested_at")
     written = (
-        keyed.withWatermark("ingested_at", "7 days")
-        .groupBy("copy_key", "_k")
+        keyed.withWatermark("ingested_at", lateness)
+        .groupBy("copy_key")
         .applyInPandasWithState(_dedup_group, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     q1 = (
