@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tejado.functions import geometry as G
@@ -107,12 +107,26 @@ def build_index(
         F.explode(F.sequence(_cell(F.col("by0"), c), _cell(F.col("by1"), c))).alias("cell_y"),
     )
     free = box_cells.join(boundary, ["code", "part", "cell_x", "cell_y"], "left_anti")
-    centre_x = (F.col("cell_x") + F.lit(0.5)) * F.lit(c)
+    # No edge touches a free cell, so its centre is strictly inside the part
+    # exactly when an odd number of edges cross the row's centre line to the
+    # right of it. Crossings and free cells of one (part, row) are ranked by
+    # x in one small window: a running count, no per-cell ray cast.
     centre_y = (F.col("cell_y") + F.lit(0.5)) * F.lit(c)
-    inside = (
-        free.join(row_parts.select("cell_y", "code", "part", "edges"), ["cell_y", "code", "part"], "inner")
-        .where(G.strictly_inside(centre_x, centre_y, F.col("edges")))
-        .select("code", "part", "cell_x", "cell_y", F.lit(True).alias("inside"))
+    crossing = (F.col("y1") > centre_y) != (F.col("y2") > centre_y)
+    x_cross = F.col("x1") + (centre_y - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    crossings = banded.where(crossing).select(
+        "code", "part", "cell_y", F.lit(None).cast("bigint").alias("cell_x"), x_cross.alias("_x"), F.lit(1).alias("_cross")
+    )
+    centres = free.select(
+        "code", "part", "cell_y", F.col("cell_x").cast("bigint").alias("cell_x"),
+        ((F.col("cell_x") + F.lit(0.5)) * F.lit(c)).alias("_x"), F.lit(0).alias("_cross"),
+    )
+    right = Window.partitionBy("code", "part", "cell_y").orderBy(F.desc("_x"), F.desc("_cross")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = crossings.unionByName(centres).withColumn("_n_right", F.sum("_cross").over(right))
+    inside = ranked.where((F.col("_cross") == 0) & (F.pmod(F.col("_n_right"), F.lit(2)) == 1)).select(
+        "code", "part", "cell_x", "cell_y", F.lit(True).alias("inside")
     )
     cell_rows = boundary.withColumn("inside", F.lit(False)).unionByName(inside)
     cells = cell_rows.groupBy("cell_x", "cell_y").agg(
