@@ -108,18 +108,35 @@ def late_line_report(spark: SparkSession, data_dir: str, d: float = 1.0) -> Data
     )
 
 
-def distinct_tiles_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per dataset and UTC day: exact line count, HyperLogLog++ distinct tiles and claimed codes."""
+def distinct_tiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset and UTC day: lines, distinct tiles and distinct claimed codes.
+
+    The counts are exact. A HyperLogLog sketch at 1 % standard error misses
+    by more than 5 % on small days (one register collision among 17 tiles is
+    already 6 %), while exact distinct counts scale too: Spark plans them as
+    a two-level aggregation that first de-duplicates (dataset, day, value)
+    map-side and shuffles on it, so no task holds a whole day.
+    """
     p = parse_lines(read_table(spark, data_dir, "footprint_lines"))
     code = F.when(F.col("parse_ok") & (prop("municipality_code") != ""), prop("municipality_code"))
     return p.groupBy("dataset", F.to_date("ingested_at").alias("day")).agg(
         F.count("*").alias("n_lines"),
-        F.approx_count_distinct("tile_id", rsd).alias("n_tiles"),
-        F.approx_count_distinct(code, rsd).alias("n_codes"),
+        F.count_distinct("tile_id").alias("n_tiles"),
+        F.count_distinct(code).alias("n_codes"),
     )
 
 
 # Independent statements for DuckDB over the raw tables (default parameters).
+DISTINCT_TILES_SQL = """
+SELECT dataset, CAST(ingested_at AS DATE) AS day, count(*) AS n_lines,
+       count(DISTINCT tile_id) AS n_tiles,
+       count(DISTINCT CASE WHEN coalesce(json_type(TRY_CAST(line AS JSON)) = 'OBJECT', false)
+                            AND json_extract_string(line, '$.properties.municipality_code') <> ''
+                           THEN json_extract_string(line, '$.properties.municipality_code') END) AS n_codes
+FROM footprint_lines
+GROUP BY dataset, CAST(ingested_at AS DATE)
+"""
+
 LATE_LINE_REPORT_SQL = """
 WITH f AS (
   SELECT tile_id, min(ingested_at) AS first_ingested_at FROM footprint_lines GROUP BY tile_id

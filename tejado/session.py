@@ -6,6 +6,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Characters of plan text Spark builds per execution (explain, listener events).
+PLAN_STRING_LIMIT = 100_000
+
 
 def build_session(
     master: str = "local[*]",
@@ -31,6 +34,9 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Geometry expressions are large trees; Spark renders the plan text of
+        # every execution for its listeners, so cap that text.
+        .config("spark.sql.maxPlanStringLength", str(PLAN_STRING_LIMIT))
     )
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
