@@ -131,3 +131,27 @@ def test_footprints_within_region(spark, data_root, layer):
             want.add(lid)
     got = {r.line_id for r in O.footprints_within_region(spark, os.path.join(data_root, "sf0.001"), code).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_catalogue_unified_layer(spark, data_root, scale):
+    from .test_brute_force_geometry import _touches_box
+
+    d = os.path.join(data_root, scale)
+    selected = {r.item_id for r in C.catalogue_tile_selection(spark, d).collect()}
+    fetched = {r.item_id for r in spark.read.parquet(os.path.join(d, "tile_manifest.parquet")).collect()}
+    tiles = selected | fetched
+    want = {}
+    for r in spark.read.parquet(os.path.join(d, "footprint_lines.parquet")).collect():
+        if r.tile_id not in tiles:
+            continue
+        doc = brute.load(r.line)
+        parts = brute.parts_of(doc.get("geometry")) if doc is not None else None
+        if parts is not None and _touches_box(parts, brute.BOX):
+            want[r.line_id] = (r.tile_id, r.dataset, doc["geometry"], doc.get("properties") or {})
+    got = {
+        r.line_id: (r.tile_id, r.source, json.loads(r.geometry), json.loads(r.properties))
+        for r in C.catalogue_unified_layer(spark, d).collect()
+    }
+    assert got == want
+    assert want
