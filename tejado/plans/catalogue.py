@@ -50,7 +50,7 @@ def chosen_asset(assets: Column) -> Column:
     role = F.coalesce(
         *[F.when(F.array_contains(roles, r), F.lit(r)) for r in ASSET_ROLES], F.get(roles, 0)
     )
-    return F.when(role.isNotNull(), F.struct(role.alias("role"), assets.getItem(role)["href"].alias("href")))
+    return F.when(role.isNotNull(), F.struct(role.alias("role"), F.try_element_at(assets, role)["href"].alias("href")))
 
 
 def usable_href(href: Column) -> Column:
