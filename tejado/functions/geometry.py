@@ -252,7 +252,9 @@ def centroid(mp: Column) -> Column:
             F.struct((x0 + acc["mx"] / acc["a"]).alias("lon"), (y0 + acc["my"] / acc["a"]).alias("lat"))
         ),
     )
-    return F.when(mp.isNull() | (npts == 0), F.lit(None).cast("struct<lon:double,lat:double>")).otherwise(tot)
+    # the distinct positions are only built in the zero-area case; emptiness is a cheap size test
+    empty = F.forall(mp, lambda part: F.coalesce(F.size(F.get(part, 0)), F.lit(0)) <= 0)
+    return F.when(mp.isNull() | empty, F.lit(None).cast("struct<lon:double,lat:double>")).otherwise(tot)
 
 
 # ---------------------------------------------------------------------------
