@@ -169,8 +169,19 @@ def _ring_sums(ring_xy: Column, x0: Column, y0: Column) -> Column:
 
 
 def _ring_signed_area(ring_xy: Column) -> Column:
+    """Signed shoelace area of a ring of struct<x,y> relative to its first
+    vertex; the same sums as ``_ring_sums`` without the moments."""
     first = F.get(ring_xy, 0)
-    return _ring_sums(ring_xy, first["x"], first["y"])["a"]
+    x0, y0 = first["x"], first["y"]
+    n = F.size(ring_xy)
+    crosses = F.transform(
+        ring_xy,
+        lambda p, i: let(
+            F.get(ring_xy, F.pmod(i + 1, n)),
+            lambda q: (p["x"] - x0) * (q["y"] - y0) - (q["x"] - x0) * (p["y"] - y0),
+        ),
+    )
+    return F.aggregate(crosses, _lit(0), lambda acc, c: acc + c / 2)
 
 
 def _lonlat_xy(ring: Column) -> Column:
