@@ -194,23 +194,6 @@ def confident_buildings(spark: SparkSession, data_dir: str, t: float = 0.8) -> D
     )
 
 
-def solar_potential(
-    spark: SparkSession,
-    data_dir: str,
-    usable_fraction: float,
-    irradiance_kwh_m2_year: float,
-    efficiency: float,
-    performance_ratio: float,
-) -> DataFrame:
-    """Yearly rooftop energy per source and code from roof area and the given parameters."""
-    factor = float(usable_fraction) * float(irradiance_kwh_m2_year) * float(efficiency) * float(performance_ratio)
-    return docs(spark, data_dir).groupBy("source", "municipality_code").agg(
-        F.count("*").alias("n_buildings"),
-        F.sum("area_m2").alias("roof_area_m2"),
-        F.sum(F.col("area_m2") * F.lit(factor)).alias("kwh_year"),
-    )
-
-
 def municipality_load_by_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and department: buildings, area and distinct non-empty codes."""
     return docs(spark, data_dir).groupBy("source", "department").agg(
