@@ -90,7 +90,8 @@ def rarest_terms(phrases: DataFrame, index: DataFrame, count: int) -> DataFrame:
 def exact_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame) -> DataFrame:
     """``(doc_id, text_key, hits)`` with ``hits`` an array of ``(start, n, phrase)``.
 
-    ``phrase`` is the hash of the phrase; starts are word positions.
+    ``phrase`` is the hash of the phrase; starts are word positions. A document
+    whose candidates all fail has an empty array.
     """
     lists = saved(
         rarest_terms(phrases.select("phrase", "n").distinct(), index, RAREST)
@@ -106,7 +107,10 @@ def exact_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame) -> Data
     candidates = saved(
         agreed.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n", "phrase")).alias("hits")), "candidates"
     )
-    texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key")).dropDuplicates(["doc_id", "text_key"])
+    texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    # few documents have candidates: leave the other texts out before anything is shuffled
+    named = broadcast_if_small(candidates.select("doc_id", "text_key"))
+    texts = texts.join(named, same_row(texts, named, "doc_id", "text_key"), "left_semi").dropDuplicates(["doc_id", "text_key"])
     near = texts.join(candidates, same_row(texts, candidates, "doc_id", "text_key")).select(
         candidates["doc_id"], candidates["text_key"], "hits", words(F.col("text")).alias("_words")
     )
@@ -115,7 +119,7 @@ def exact_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame) -> Data
         here = [F.when(F.lit(k) < hit["n"], F.get("_words", hit["start"] + k)) for k in range(WINDOW)]
         return F.xxhash64(F.concat_ws(" ", *here)) == hit["phrase"]
 
-    return near.withColumn("hits", F.filter("hits", same)).where(F.size("hits") > 0).drop("_words")
+    return near.withColumn("hits", F.filter("hits", same)).drop("_words")
 
 
 def proximity_matches(phrases: DataFrame, index: DataFrame, slack: int = 5) -> DataFrame:
