@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from tejado.session import checkpoint_dir
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``edges(src, dst)`` -> ``(node, component)``; component = smallest node id."""
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` -> ``(node, component)``; component = smallest node id.
+
+    Runs until no label changes, however long the chains are."""
     checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "component")
         hooked = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
         parent = hooked.select(F.col("node").alias("p_node"), F.col("component").alias("p_component"))
@@ -34,5 +36,4 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         changed = jumped.join(before, "node").where(F.col("component") != F.col("before")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
