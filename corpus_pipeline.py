@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tejado.llm import bpe, contamination, line_dedup, near_dup, quality_rules
 from tejado.llm.shared import broadcast_if_small, documents, same_row, saved, text_key
+from tejado.operators.rows import keep_where
 from tejado.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that neither the basic limits nor the learned rules reject."""
-    return quality_rules.judge(docs, read_table(spark, data_dir, "labels")).where("kept").select(*docs.columns)
+    judged = quality_rules.judge(docs, read_table(spark, data_dir, "labels"))
+    return keep_where(judged, F.col("kept")).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

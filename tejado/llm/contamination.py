@@ -109,8 +109,9 @@ def exact_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame) -> Data
     )
     texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     # few documents have candidates: leave the other texts out before anything is shuffled
-    named = broadcast_if_small(candidates.select("doc_id", "text_key"))
-    texts = texts.join(named, same_row(texts, named, "doc_id", "text_key"), "left_semi").dropDuplicates(["doc_id", "text_key"])
+    named = broadcast_if_small(candidates.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
+    on = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_key").eqNullSafe(F.col("_key"))
+    texts = texts.join(named, on, "left_semi").dropDuplicates(["doc_id", "text_key"])
     near = texts.join(candidates, same_row(texts, candidates, "doc_id", "text_key")).select(
         candidates["doc_id"], candidates["text_key"], "hits", words(F.col("text")).alias("_words")
     )
