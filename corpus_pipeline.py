@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tejado.llm import bpe, contamination, line_dedup, near_dup, quality_rules
-from tejado.llm.shared import broadcast_if_small, documents, same_row, saved, text_key
+from tejado.llm.shared import broadcast_if_small, documents, join_rows, saved
 from tejado.operators.rows import keep_where
 from tejado.sources.tables import read_table
 
@@ -44,8 +44,7 @@ def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     rejected = broadcast_if_small(saved(rejected.select("doc_id", "text_key").distinct(), "rejected"))
-    keyed = docs.withColumn("text_key", text_key(F.col("text")))
-    return keyed.join(rejected, same_row(keyed, rejected, "doc_id", "text_key"), "left_anti").select(*docs.columns)
+    return join_rows(docs, rejected, "left_anti")
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tejado.sources.tables import read_table
 
-from .shared import ascii_lower, broadcast_if_small, documents, same_row, saved, text_key
+from .shared import ascii_lower, broadcast_if_small, documents, join_rows, saved, text_key
 
 # Words of a benchmark window; a shorter item is one window.
 WINDOW = 10
@@ -107,13 +107,10 @@ def exact_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame) -> Data
     candidates = saved(
         agreed.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n", "phrase")).alias("hits")), "candidates"
     )
-    texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
     # few documents have candidates: leave the other texts out before anything is shuffled
-    named = broadcast_if_small(candidates.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
-    on = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_key").eqNullSafe(F.col("_key"))
-    texts = texts.join(named, on, "left_semi").dropDuplicates(["doc_id", "text_key"])
-    near = texts.join(candidates, same_row(texts, candidates, "doc_id", "text_key")).select(
-        candidates["doc_id"], candidates["text_key"], "hits", words(F.col("text")).alias("_words")
+    texts = join_rows(docs.select("doc_id", "text"), broadcast_if_small(candidates.select("doc_id", "text_key")), "left_semi")
+    near = join_rows(texts.dropDuplicates(["doc_id", "text"]), candidates).select(
+        "doc_id", text_key(F.col("text")).alias("text_key"), "hits", words(F.col("text")).alias("_words")
     )
 
     def same(hit: Column) -> Column:
@@ -145,12 +142,10 @@ def proximity_matches(phrases: DataFrame, index: DataFrame, slack: int = 5) -> D
         )
     )
     postings = index.withColumn("block", F.floor(F.col("at") / (WINDOW + slack)))
-    met = wanted.join(
-        postings, (wanted["term"] == postings["term"]) & (wanted["block"] == postings["block"])
-        & same_row(wanted, postings, "doc_id", "text_key") & (F.abs(postings["at"] - wanted["anchor"]) <= wanted["reach"]),
-    )
+    near = [F.col(f"w.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("doc_id", "text_key", "term", "block")]
+    met = wanted.alias("w").join(postings.alias("p"), [*near, F.abs(F.col("p.at") - F.col("anchor")) <= F.col("reach")])
     return (
-        met.groupBy(wanted["doc_id"], wanted["text_key"], "phrase", "anchor", "lists")
+        met.groupBy("w.doc_id", "w.text_key", "phrase", "anchor", "lists")
         .agg(F.bit_or(F.expr("shiftleft(1, number)")).alias("found"))
         .where(F.bit_count("found") == F.col("lists")).select("doc_id", "text_key", "phrase", F.col("anchor").alias("at"))
     )
@@ -183,10 +178,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     counted = hits.select("doc_id", "text_key", covered.alias("n_hit"))
     every = index.where(F.col("term") == END).select("doc_id", "text_key", F.col("at").alias("n_words"))
-    found = every.join(counted, same_row(every, counted, "doc_id", "text_key"), "left").select(every["*"], "n_hit")
-    return found.join(named, same_row(found, named, "doc_id", "text_key"), "left").select(
-        found["doc_id"], found["text_key"], F.col("n_words").cast("long"),
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return join_rows(join_rows(every, counted, "left"), named, "left").select(
+        "doc_id", "text_key", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import BLANKS, ascii_lower, broadcast_if_small, documents, same_row, saved, text_key
+from .shared import BLANKS, ascii_lower, broadcast_if_small, documents, join_rows, saved, text_key
 
 # A line goes if at least this many documents hold it.
 MIN_DOCUMENTS = 10
@@ -39,7 +39,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     """
     docs = docs.drop("n_lines", "n_dropped")
     keys = saved(
-        docs.select("doc_id", text_key(F.col("text")).alias("_text"), line_keys(F.col("text")).alias("_keys")), "line-keys"
+        docs.select("doc_id", text_key(F.col("text")).alias("text_key"), line_keys(F.col("text")).alias("_keys")), "line-keys"
     )
     common = saved(
         keys.select(F.explode(F.array_distinct("_keys")).alias("_key")).where(F.col("_key").isNotNull())
@@ -47,21 +47,19 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
         "common-lines",
     )
     dropped = (
-        keys.select("doc_id", "_text", F.posexplode("_keys").alias("_at", "_key"))
+        keys.select("doc_id", "text_key", F.posexplode("_keys").alias("_at", "_key"))
         .join(broadcast_if_small(common), "_key", "left_semi")
-        .groupBy("doc_id", "_text").agg(F.collect_set("_at").alias("_gone"))
+        .groupBy("doc_id", "text_key").agg(F.collect_set("_at").alias("_gone"))
     )
-    docs = docs.withColumn("_text", text_key(F.col("text")))
-    found = docs.join(dropped, same_row(docs, dropped, "doc_id", "_text"), "left").drop(dropped["doc_id"]).drop(dropped["_text"])
     n = F.size("_lines")
     stays = F.array_except(F.sequence(F.lit(0), n - 1), F.col("_gone"))
     kept = F.array_join(F.transform(stays, lambda at: F.get("_lines", at)), "\n")
     return (
-        found.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
+        join_rows(docs, dropped, "left").withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
         .withColumn("n_lines", n.cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
         .withColumn("text", F.when(F.col("_gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept))
-        .select(*docs.drop("_text").columns, "n_lines", "n_dropped")
+        .select(*docs.columns, "n_lines", "n_dropped")
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tejado.operators.components import connected_components
 
 from .pieces import ragged
-from .shared import BLANKS, broadcast_if_small, documents, same_row, saved, text_key
+from .shared import BLANKS, broadcast_if_small, documents, join_rows, saved, text_key
 
 SHINGLE = 5
 # Least similarity in percent: shared shingles against all shingles of both texts.
@@ -283,8 +283,7 @@ def _texts(docs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
     wanted = members.select("node").distinct()
     one = F.min(F.struct("doc_id", "text_key")).alias("one")
     holders = saved(rows.join(wanted, "node", "left_semi").groupBy("node").agg(one).select("node", "one.*"), "holders")
-    texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
-    found = texts.join(broadcast_if_small(holders), same_row(texts, holders, "doc_id", "text_key"))
+    found = join_rows(docs.select("doc_id", "text"), broadcast_if_small(holders))
     return saved(found.select("node", "text").dropDuplicates(["node"]), "texts")
 
 

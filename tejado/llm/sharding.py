@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import documents, saved, text_key
+from .shared import broadcast_if_small, documents, join_rows, saved, text_key
 
 # Bytes of text in a shard at most.
 SHARD_BYTES = 64 << 20
@@ -39,9 +39,9 @@ def shard_by_size(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     for depth in range(0, BITS, STEP):
         last = min(BITS, depth + STEP)
         directory = saved(_directory(left, depth, last, limit), "directory")
-        entry = F.substring("bits", 1, last)
-        placed = left.withColumn("entry", entry).join(F.broadcast(directory), "entry") if depth == 0 else left.withColumn("entry", entry).join(directory, "entry")
-        parts.append(placed.where("closed").select("doc_id", "text_key", "shard", F.length("shard").alias("depth"), "shard_bytes", (F.col("shard_bytes") > limit).alias("oversized")))
+        placed = left.withColumn("entry", F.substring("bits", 1, last)).join(broadcast_if_small(directory), "entry")
+        closed = placed.where("closed").withColumn("oversized", F.col("shard_bytes") > limit)
+        parts.append(closed.select("doc_id", "text_key", "shard", F.length("shard").alias("depth"), "shard_bytes", "oversized"))
         if directory.where("NOT closed").isEmpty():
             break
         left = saved(placed.where("NOT closed").select(*left.columns), "oversized-buckets")
@@ -74,10 +74,8 @@ def _directory(rows: DataFrame, depth: int, last: int, limit: int) -> DataFrame:
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None:
     """Write ``docs`` to ``folder``, one sub-folder and one file for each shard."""
-    rows = docs.withColumn("_text", text_key(F.col("text")))
-    shards = shard_by_size(docs, limit).select("doc_id", F.col("text_key").alias("_text"), "shard").distinct()
-    on = rows["doc_id"].eqNullSafe(shards["doc_id"]) & rows["_text"].eqNullSafe(shards["_text"])
-    rows.join(shards, on).select(*[rows[c] for c in docs.columns], "shard").repartition("shard").write.partitionBy("shard").parquet(folder)
+    shards = shard_by_size(docs, limit).select("doc_id", "text_key", "shard").distinct()
+    join_rows(docs.drop("shard"), shards).repartition("shard").write.partitionBy("shard").parquet(folder)
 
 
 def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,13 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def same_row(left: DataFrame, right: DataFrame, *names: str) -> Column:
-    """Null-safe equality of the named columns."""
-    on = F.lit(True)
-    for name in names:
-        on = on & left[name].eqNullSafe(right[name])
-    return on
+def join_rows(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``found(doc_id, text_key, ...)`` to the rows of the same id and text, nulls equal.
+
+    ``rows`` has the text or its ``text_key``, and keeps its columns; the keys of
+    ``found`` are left out of the result.
+    """
+    named = found.withColumnRenamed("doc_id", "_found_id").withColumnRenamed("text_key", "_found_key")
+    key = text_key(F.col("text")) if "text" in rows.columns else F.col("text_key")
+    on = F.col("doc_id").eqNullSafe(F.col("_found_id")) & key.eqNullSafe(F.col("_found_key"))
+    return rows.join(named, on, how).drop("_found_id", "_found_key")

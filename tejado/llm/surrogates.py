@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import broadcast_if_small, documents, same_row, saved, text_key
+from .shared import broadcast_if_small, documents, join_rows, saved, text_key
 
 # Surrogates can be recomputed by whoever knows the key: set one of your own.
 KEY = "tejado"
@@ -195,14 +195,13 @@ def replace_entities(docs: DataFrame, key: str = KEY) -> DataFrame:
         return pd.Series(new, dtype=object)
 
     docs = docs.drop("n_replaced")
-    keyed = docs.withColumn("text_key", text_key(F.col("text")))
     some = broadcast_if_small(spans)
-    on = same_row(keyed, some, "doc_id", "text_key")
-    changed = keyed.join(some, on).select(
-        *[rewrite(keyed["text"], "_spans").alias(c) if c == "text" else keyed[c] for c in docs.columns],
+    changed = join_rows(docs, some).select(
+        *[rewrite("text", "_spans").alias(c) if c == "text" else c for c in docs.columns],
         F.size("_spans").cast("long").alias("n_replaced"),
     )
-    return keyed.join(some, on, "left_anti").select(*docs.columns, F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)
+    same = join_rows(docs, some, "left_anti").withColumn("n_replaced", F.lit(0).cast("long"))
+    return same.unionByName(changed)
 
 
 def surrogate_report(spark: SparkSession, data_dir: str) -> DataFrame:
