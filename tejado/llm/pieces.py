@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ import regex
 END, SPECIAL = 0x110000, 0x110001
 OTHER, LETTER, NUMBER, WHITE, MARK = range(5)
 # Characters split at once, and distinct pieces remembered by a worker.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 REMEMBERED = 1_000_000
 
 
@@ -38,6 +39,11 @@ def special_token(spec: str) -> tuple[str, int]:
     return token["content"], token["id"]
 
 
+def largest_id(spec: str) -> int:
+    found = json.loads(spec)
+    return max(*found["model"]["vocab"].values(), *(token["id"] for token in found["added_tokens"]))
+
+
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     codes = np.r_[0:0xD800, 0xE000:0x110000]
@@ -109,7 +115,7 @@ class Encoder:
         self._learn(marks, [self.end, [self.special[1]]])
 
     def _learn(self, hashes: list[int], found: list[list[int]]) -> None:
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32)
+        flat = np.fromiter(chain.from_iterable(found), np.uint32)
         sizes, at = np.fromiter(map(len, found), np.int64, len(found)), len(self.known)
         while len(self.ids) < self.used + len(flat):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
@@ -169,8 +175,10 @@ class Encoder:
         hashed = distinct.tolist()
         new = [k for k, h in enumerate(hashed) if h not in self.known]
         if new:
-            texts = [codes[starts[at] : starts[at] + lengths[at]].tobytes().decode("utf-32-le") for at in first[new]]
-            self._learn([hashed[k] for k in new], self.encode(texts))
+            text = np.where(codes < END, codes, 0).astype("<u4").tobytes().decode("utf-32-le")
+            places = starts[first[new]], (starts + lengths)[first[new]]
+            found = self.encode([text[start:end] for start, end in zip(*map(np.ndarray.tolist, places))])
+            self._learn([hashed[k] for k in new], found)
         entry = np.fromiter(map(self.known.__getitem__, hashed), np.int64, len(hashed))[labels]
         sizes = self.sizes[entry]
         ids = ragged(self.ids, self.starts[entry], sizes)

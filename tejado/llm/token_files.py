@@ -1,7 +1,7 @@
 """Store token ids as raw binary shards with constant-time access by document.
 
-A shard is a file of little-endian 32-bit ids, documents in ascending order of
-their id, each closed by an end id. Beside it stands an index: a minimal
+A shard is a file of little-endian ids, of 16 bits if the vocabulary allows and
+else of 32, documents in ascending order of their id, each closed by an end id. Beside it stands an index: a minimal
 perfect hash sends each document key to its own slot, and the slot holds a
 fingerprint of the key, the offset and the length. The fingerprint tells a key
 of another shard or of none from a stored one.
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .pieces import Encoder, special_token, tokenizer_file
+from .pieces import Encoder, largest_id, special_token, tokenizer_file
 from .shared import documents, run_folder, saved
 from .stores import open_store
 
@@ -113,6 +113,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
+        width = "<u2" if largest_id(spec.value) < 1 << 16 else "<u4"
         shard, name = TaskContext.get().partitionId(), f"shard-{uuid.uuid4().hex}"
         ids, sizes, encoder = [], [], _encoder(spec.value, end_id)
         with store.open_output_stream(f"{root}/{name}.ids") as file:
@@ -120,7 +121,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
                 ids.append(batch.column(0).cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False))
                 for array in encoder(batch.column(1).to_pylist()):
                     sizes.append(len(array))
-                    file.write(array.astype("<u4").tobytes())
+                    file.write(array.astype(width).tobytes())
         if not sizes:
             store.delete_file(f"{root}/{name}.ids")
             return
@@ -128,7 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         keys = document_keys(ids)
         moves = perfect_hash(keys)
         slots = slots_of(keys, moves, len(keys))
-        index = {"moves": moves, "ids": ids}
+        index = {"moves": moves, "ids": ids, "width": np.array(width)}
         for column, values in (("prints", fingerprints(keys)), ("starts", np.cumsum(sizes) - sizes), ("sizes", sizes)):
             index[column] = np.empty_like(values)
             index[column][slots] = values
@@ -157,8 +158,10 @@ class Shard:
         known = self.index["prints"][slots] == fingerprints(keys)
         return np.where(known, self.index["starts"][slots], -1), np.where(known, self.index["sizes"][slots], 0)
 
-    def payload(self, start: int, size: int) -> bytes:
-        return self.file.read_at(4 * size, 4 * start)
+    def payload(self, start: int, size: int) -> np.ndarray:
+        """The ids of a document, as little-endian 32-bit numbers."""
+        width = np.dtype(str(self.index["width"]))
+        return np.frombuffer(self.file.read_at(width.itemsize * size, width.itemsize * start), width).astype("<u4")
 
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
@@ -172,7 +175,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
             for name, before in zip(*(batch.column(k).to_pylist() for k in (0, 1))):
                 shard = Shard(folder, name)
                 starts, sizes = shard.find(document_keys(shard.ids))
-                sums = [zlib.crc32(shard.payload(*place)) for place in zip(starts.tolist(), sizes.tolist())]
+                sums = [zlib.crc32(shard.payload(*place).tobytes()) for place in zip(starts.tolist(), sizes.tolist())]
                 null = shard.ids == np.iinfo(np.int64).min
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": pa.array(shard.ids, mask=null), "start": starts + before, "n_tokens": sizes, "ids_crc32": pa.array(sums, pa.int64())}
