@@ -33,4 +33,4 @@ def split(df: DataFrame, rules: Sequence[Rule], column: str = "violations") -> t
 
 def five_digit_code(c: Column) -> Column:
     """Five ASCII digits, nothing else."""
-    return F.coalesce(c.rlike("^[0-9]{5}$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]{5}\z"), F.lit(False))

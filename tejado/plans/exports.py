@@ -75,13 +75,15 @@ def google_footprint_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_google_prepare(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Write the prepared Google features as GeoJSON lines; a null confidence is left out."""
+    """Write the prepared Google features as GeoJSON lines; a null confidence is left out, a null geometry is not."""
     g = google_prepared(spark, data_dir)
     line = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.col("_geometry").alias("geometry"),
-        F.struct("area_m2", "confidence").alias("properties"),
-    ))
+        F.map_filter(
+            F.create_map(F.lit("area_m2"), "area_m2", F.lit("confidence"), "confidence"), lambda _, value: value.isNotNull()
+        ).alias("properties"),
+    ), KEEP_NULLS)
     path = os.path.join(out_dir, "google_prepared")
     write_lines(g.select(line.alias("line")), path)
     return path

@@ -45,13 +45,13 @@ def _muni_table(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 def general_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: PDET municipalities, and per source buildings, total and mean area."""
     m = _muni_table(spark, data_dir, "codigo_dane").select(
-        F.lit("municipality").alias("kind"), F.lit(None).cast("double").alias("area_m2")
+        F.lit(True).alias("municipality"), F.lit(None).cast("string").alias("kind"), F.lit(None).cast("double").alias("area_m2")
     )
-    b = docs(spark, data_dir).select(F.col("source").alias("kind"), "area_m2")
+    b = docs(spark, data_dir).select(F.lit(False).alias("municipality"), F.col("source").alias("kind"), "area_m2")
     u = m.unionByName(b)
     ms, gg = F.col("kind") == MICROSOFT, F.col("kind") == GOOGLE
     return u.agg(
-        F.count_if(F.col("kind") == "municipality").alias("municipios_pdet"),
+        F.count_if("municipality").alias("municipios_pdet"),
         F.count_if(ms).alias("edificios_microsoft"),
         F.count_if(gg).alias("edificios_google"),
         F.coalesce(F.sum(F.when(ms, F.col("area_m2"))), F.lit(0.0)).alias("area_total_ms_m2"),

@@ -19,7 +19,7 @@ FEATURE_SCHEMA = (
     "type string, geometry struct<type:string, coordinates:string>, "
     "properties map<string,string>, _corrupt_record string"
 )
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_feature(line: Column) -> Column:
@@ -27,13 +27,13 @@ def parse_feature(line: Column) -> Column:
 
 
 def is_json_object(line: Column, parsed: Column) -> Column:
-    """The line is a JSON object. A clean parse proves it; a line flagged
+    """The line is a JSON object with nothing after it. A clean parse proves it; a line flagged
     corrupt (bad text or a member of unexpected type) is re-checked for being
     an object at all, which only costs time on the rare flagged lines."""
     return (
-        F.when(parsed.isNull(), F.lit(False))
+        F.when(parsed.isNull() | ~F.endswith(F.btrim(line, F.lit(" \t\r\n")), F.lit("}")), F.lit(False))
         .when(parsed["_corrupt_record"].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(line).isNotNull())
+        .otherwise(F.from_json(line, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull())
     )
 
 

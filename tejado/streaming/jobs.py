@@ -37,7 +37,7 @@ from tejado.plans import municipalities as M
 from tejado.plans.quality import feature_copy_key
 from tejado.sources.footprints import parse_lines, prop
 from tejado.session import checkpoint_dir
-from tejado.sources.tables import read_table
+from tejado.sources.tables import read_table, table_path
 
 LINES_TABLE = "footprint_lines"
 
@@ -57,13 +57,13 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 def line_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """The lines table read as a file stream (one micro-batch per new file)."""
-    schema = read_table(spark, data_dir, LINES_TABLE).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{LINES_TABLE}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
-    )
+    table = read_table(spark, data_dir, LINES_TABLE)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger)
+    first = table.select("_metadata.file_name").first()
+    if first is None or first[0] != f"{LINES_TABLE}.parquet":
+        return stream.parquet(table_path(data_dir, LINES_TABLE))
+    # a table of a single file: Spark streams folders only
+    return stream.option("pathGlobFilter", f"{LINES_TABLE}.parquet").parquet(data_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -128,35 +128,36 @@ def footprint_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COPY_WINDOW = dt.timedelta(days=7)
 DEDUP_OUTPUT = "line_id long, dataset string, ingested_at timestamp"
-DEDUP_STATE = "last_written timestamp"
+DEDUP_STATE = "written array<bigint>"
 
 
 def _dedup_group(key, pdfs, state: GroupState):
-    """Write a copy unless the last written copy of its feature arrived at most
-    seven days before it; rows of a group are taken in (ingested_at, line_id) order."""
+    """Write a copy unless a written copy of its feature arrived at most seven days
+    before it; rows of a batch are taken in (ingested_at, line_id) order. A late line
+    older than all written copies is written. The state holds the arrival times, in
+    microseconds, of the written copies."""
     if state.hasTimedOut:
         state.remove()
         yield pd.DataFrame({"line_id": pd.Series([], dtype="int64"), "dataset": pd.Series([], dtype="object"),
                             "ingested_at": pd.Series([], dtype="datetime64[ns]")})
         return
     rows = pd.concat(list(pdfs)).sort_values(["ingested_at", "line_id"])
-    last = state.get[0] if state.exists else None
-    if last is not None:
-        last = pd.Timestamp(last)
-    keep = []
+    written = list(state.get[0]) if state.exists else []
+    window, keep = COPY_WINDOW // dt.timedelta(microseconds=1), []
     for t, lid, ds in zip(rows["ingested_at"], rows["line_id"], rows["dataset"]):
         t = pd.Timestamp(t)
-        if last is None or (t - last) > COPY_WINDOW:
+        at = t.value // 1000
+        if not any(0 <= at - earlier <= window for earlier in written):
             keep.append((lid, ds, t))
-            last = t
-    if last is not None:
-        state.update((last.to_pydatetime(),))
-        expiry = int((last + COPY_WINDOW).timestamp() * 1000) + 1
+            written.append(at)
+    if written:
+        state.update((written,))
+        expiry = (max(written) + window) // 1000 + 1
         state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(keep, columns=["line_id", "dataset", "ingested_at"])
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "7 days") -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str, lateness: str = "60 days") -> DataFrame:
     """Run the de-duplicating stream to the end of the available input; return
     the written lines. Unparsable lines go to ``out_dir/unparsable``.
 
@@ -222,7 +223,8 @@ def incremental_load(
     """Load lines batch by batch (``[bounds[i], bounds[i+1])`` of ``ingested_at``).
 
     Returns the buildings table. ``stop_after`` ends the run after that many
-    batches, as a stop would; calling again resumes from the tables.
+    batches, as a stop would; calling again leaves finished batches as they are
+    and goes on with the first unfinished one.
     """
     bounds = bounds if bounds is not None else monthly_bounds(spark, lines)
     buildings = os.path.join(out_dir, "buildings")
@@ -231,10 +233,15 @@ def incremental_load(
     munis = munis.cache()
     # one index of the layer serves every batch
     index = S.build_index(munis)
+    finished_table = os.path.join(out_dir, "finished")
+    record = read_if_present(spark, finished_table)
+    finished = {row.batch for row in record.collect()} if record is not None else set()
     done = 0
     for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         if stop_after is not None and done >= stop_after:
             break
+        if i in finished:
+            continue
         batch = lines.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)))
         for table, id_col in ((buildings, "building_id"), (quarantine, "line_id")):
             existing = read_if_present(spark, table)
@@ -247,6 +254,7 @@ def incremental_load(
         keep_where(c, F.size("violations") > 0).select(
             "line_id", "dataset", "ingested_at", "violations", F.lit(i).alias("batch")
         ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine)
+        spark.createDataFrame([(i,)], "batch int").write.mode("append").parquet(finished_table)
         done += 1
     munis.unpersist()
     table = read_if_present(spark, buildings)
