@@ -30,8 +30,8 @@ PERCENT = 75
 # 32 bands of 4 coordinates miss a pair at the limit once in 200,000 times.
 BANDS, ROWS = 32, 4
 RING = 1 << 20
-# Members of a bucket that all others are compared with first.
-CENTRES = 4
+# Members of a bucket that all others are compared with first. More make more links that say the same.
+CENTRES = 1
 # Texts and bytes of a block, for buckets whose members stay apart.
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20
 # Bytes of text that are hashed at once.
