@@ -26,14 +26,13 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
     while True:
         offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "component")
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
+        held = labels.withColumn("before", F.col("component")).unionByName(offered, allowMissingColumns=True)
+        hooked = held.groupBy("node").agg(F.min("component").alias("component"), F.max("before").alias("before")).checkpoint()
         parent = hooked.select(F.col("node").alias("p_node"), F.col("component").alias("p_component"))
         jumped = (
             hooked.join(parent, hooked["component"] == parent["p_node"], "left")
-            .select("node", F.least("component", F.coalesce("p_component", "component")).alias("component"))
+            .select("node", F.least("component", F.coalesce("p_component", "component")).alias("component"), "before")
         ).checkpoint()
-        before = labels.select("node", F.col("component").alias("before"))
-        changed = jumped.join(before, "node").where(F.col("component") != F.col("before")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.drop("before")
+        if jumped.where("component != before").isEmpty():
             return labels

@@ -16,7 +16,7 @@ from tejado.functions import geometry as G
 from tejado.operators.rows import keep_where
 from tejado.plans import footprints as FP
 from tejado.plans import municipalities as M
-from tejado.sources.footprints import has_prop, parse_lines, prop
+from tejado.sources.footprints import has_prop, number, parse_lines, prop
 from tejado.sources.tables import read_table
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -64,7 +64,7 @@ def google_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(
         "line_id",
         area.alias("area_m2"),
-        prop("confidence").try_cast("double").alias("confidence"),
+        number("confidence").alias("confidence"),
         F.when(F.col("mp").isNotNull(), geometry_json(F.col("geom_type"), F.col("coords_text"))).alias("_geometry"),
     )
 
@@ -123,8 +123,8 @@ def prepared_documents(lines: DataFrame) -> DataFrame:
     names to ''.
     """
     p = parse_lines(lines)
-    area_text = prop("area_m2")
-    bad_area = has_prop("area_m2") & (area_text.isNull() | area_text.try_cast("double").isNull())
+    area = number("area_m2")
+    bad_area = has_prop("area_m2") & area.isNull()
     ok = F.col("parse_ok") & ~bad_area
     return p.select(
         "line_id",
@@ -132,9 +132,9 @@ def prepared_documents(lines: DataFrame) -> DataFrame:
         F.when(ok, F.coalesce(prop("municipality_code"), F.lit(""))).alias("municipality_code"),
         F.when(ok, F.coalesce(prop("municipality_name"), F.lit(""))).alias("municipality_name"),
         F.when(ok, F.coalesce(prop("department"), prop("departamento"), F.lit(""))).alias("department"),
-        F.when(ok, F.coalesce(area_text.try_cast("double"), F.lit(0.0))).alias("area_m2"),
+        F.when(ok, F.coalesce(area, F.lit(0.0))).alias("area_m2"),
         F.when(ok, F.col("dataset")).alias("source"),
-        F.when(ok, prop("confidence").try_cast("double")).alias("confidence"),
+        F.when(ok, number("confidence")).alias("confidence"),
     )
 
 

@@ -19,7 +19,7 @@ from tejado.operators import rules as R
 from tejado.operators.rows import keep_where
 from tejado.operators import spatial_index as S
 from tejado.plans import municipalities as M
-from tejado.sources.footprints import has_prop, parse_lines, prop
+from tejado.sources.footprints import has_prop, number, parse_lines, prop
 from tejado.sources.tables import read_table
 
 # Largest municipality table that is broadcast to attach names to matches.
@@ -176,7 +176,7 @@ def building_rules() -> list[R.Rule]:
         ("self_intersection", ok & usable & G.mp_self_intersects(mp)),
         ("coordinate_range", ok & usable & ~G.in_box(mp)),
         ("source_enum", ok & has_prop("source") & ~F.coalesce(src == F.col("dataset"), F.lit(False))),
-        ("confidence_range", ok & conf.isNotNull() & ~F.coalesce(conf.try_cast("double").between(0, 1), F.lit(False))),
+        ("confidence_range", ok & conf.isNotNull() & ~F.coalesce(number("confidence").between(0, 1), F.lit(False))),
     ]
 
 

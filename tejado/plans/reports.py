@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
+def write_overview(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The overview row and the totals per source, each as a CSV folder of ``out_dir``."""
+    write_csv(general_statistics(spark, data_dir), os.path.join(out_dir, "general_statistics"))
+    write_csv(source_totals(spark, data_dir).orderBy("source"), os.path.join(out_dir, "source_totals"))
+
+
 def municipality_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and code ('' included): name, department, count, total and mean area."""
     return docs(spark, data_dir).groupBy("source", "municipality_code").agg(
@@ -294,25 +300,37 @@ def assignment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pass/fail row per data check plus the overall verdict."""
-    census = collection_census(spark, data_dir).select(
-        F.concat(F.lit("non_empty_"), F.col("collection")).alias("check"),
-        F.col("non_empty").alias("passed"),
-        F.col("n_rows").cast("string").alias("detail"),
-    )
-    coverage = assignment_coverage(spark, data_dir).select(
-        F.concat(F.lit("coverage_"), F.col("source")).alias("check"),
-        "passed",
-        F.coalesce(F.col("pct_assigned").cast("string"), F.lit("")).alias("detail"),
-    )
-    orphans = orphan_municipality_codes(spark, data_dir).agg(F.count("*").alias("n")).select(
-        F.lit("no_orphan_codes").alias("check"), (F.col("n") == 0).alias("passed"), F.col("n").cast("string").alias("detail")
-    )
-    checks = census.unionByName(coverage).unionByName(orphans)
-    overall = checks.agg(F.bool_and("passed").alias("passed")).select(
-        F.lit("all_passed").alias("check"), "passed", F.lit("").alias("detail")
-    )
-    return checks.unionByName(overall)
+    """One pass/fail row per data check plus the overall verdict.
+
+    The stored buildings are read once: they are counted per source and code, and all checks
+    follow from these few counts and the municipality codes."""
+    codes = _muni_table(spark, data_dir, "codigo_dane").select(F.col("codigo_dane").alias("code"), F.lit(1).alias("loaded"))
+    stored = docs(spark, data_dir).groupBy("source", F.col("municipality_code").alias("code")).agg(F.count("*").alias("n"))
+    by_code = codes.unionByName(stored, allowMissingColumns=True).groupBy("code").agg(
+        F.coalesce(F.sum("loaded"), F.lit(0)).alias("loaded"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        *[F.coalesce(F.sum(F.when(F.col("source") == s, F.col("n"))), F.lit(0)).alias(s) for s in SOURCES],
+    )
+    orphan = (F.col("loaded") == 0) & (F.col("code") != "")
+    totals = by_code.agg(
+        F.sum("loaded").alias("municipalities"),
+        F.sum(F.when(orphan, F.col("n"))).alias("orphans"),
+        *[F.sum(s).alias(s) for s in SOURCES],
+        *[F.sum(F.when(F.col("code") != "", F.col(s))).alias(f"{s}_assigned") for s in SOURCES],
+    ).na.fill(0)
+
+    def check(name: str, passed: Column, detail: Column) -> Column:
+        return F.struct(F.lit(name).alias("check"), passed.alias("passed"), F.coalesce(detail.cast("string"), F.lit("")).alias("detail"))
+
+    sizes = {"municipalities": "municipalities", "buildings_microsoft": MICROSOFT, "buildings_google": GOOGLE}
+    checks = [check(f"non_empty_{name}", F.col(c) > 0, F.col(c)) for name, c in sizes.items()]
+    for s in SOURCES:
+        share = F.round(F.try_divide(F.col(f"{s}_assigned") * 100.0, F.col(s)), 2)
+        checks.append(check(f"coverage_{s}", F.col(f"{s}_assigned") * 2 > F.col(s), share))
+    checks.append(check("no_orphan_codes", F.col("orphans") == 0, F.col("orphans")))
+    found = totals.select(F.array(*checks).alias("checks"))
+    overall = check("all_passed", F.forall("checks", lambda c: c["passed"]), F.lit(""))
+    return found.select(F.inline(F.concat("checks", F.array(overall))))
 
 
 # ---------------------------------------------------------------------------

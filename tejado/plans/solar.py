@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tejado.plans import municipalities as M
+from tejado.plans.quality import stored_copy_key
 from tejado.sources.tables import read_table
 
 MAX_BROADCAST_MUNICIPALITIES = 100_000
@@ -33,6 +34,13 @@ class SolarScenario:
         """kWh per year and square metre of roof."""
         return self.usable_fraction * self.irradiance_kwh_m2_year * self.efficiency * self.performance_ratio
 
+    def kwh_year(self, area_m2: Column) -> Column:
+        """Yearly energy of a roof."""
+        kwh = area_m2
+        for parameter in asdict(self).values():
+            kwh = kwh * F.lit(parameter)
+        return kwh
+
 
 # A planning scenario for rooftops in the tropics: 60 % of the roof usable,
 # about 5 kWh/m² a day of global horizontal irradiance, 20 % efficient
@@ -59,13 +67,10 @@ def solar_potential(
     yearly energy, each building's kWh being its area times the four parameters."""
     s = SolarScenario(usable_fraction, irradiance_kwh_m2_year, efficiency, performance_ratio)
     b = read_table(spark, data_dir, "building_docs").select("source", "municipality_code", "area_m2")
-    kwh = F.col("area_m2") * F.lit(s.usable_fraction) * F.lit(s.irradiance_kwh_m2_year) * F.lit(
-        s.efficiency
-    ) * F.lit(s.performance_ratio)
     return b.groupBy("source", "municipality_code").agg(
         F.count("*").alias("n_buildings"),
         F.sum("area_m2").alias("roof_area_m2"),
-        F.sum(kwh).alias("kwh_year"),
+        F.sum(s.kwh_year(F.col("area_m2"))).alias("kwh_year"),
     )
 
 
@@ -131,3 +136,41 @@ SELECT source, municipality_code,
 FROM building_docs
 GROUP BY source, municipality_code
 """
+
+
+def pilot_roof_candidates(
+    spark: SparkSession, data_dir: str, k: int = 15, scenario: SolarScenario = PLANNING_SCENARIO
+) -> DataFrame:
+    """The ``k`` largest roofs of every municipality and source with their yearly energy.
+
+    A building stored by repeated loads counts once, as first loaded. Spark cuts
+    each group to ``k`` rows in every task before the shuffle, so a large
+    municipality does not fill one task.
+    """
+    b = read_table(spark, data_dir, "building_docs")
+    row = F.struct(F.col("metadata.fecha_carga").alias("loaded"), "doc_id", "source", "municipality_code", "area_m2")
+    once = b.groupBy(stored_copy_key().alias("key")).agg(F.min(row).alias("b")).select("b.*").where("municipality_code != ''")
+    order = Window.partitionBy("source", "municipality_code").orderBy(F.desc("area_m2"), "doc_id")
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "source", "municipality_code", "rank", "doc_id", "area_m2", scenario.kwh_year(F.col("area_m2")).alias("kwh_year")
+    )
+
+
+# Independent statement of ``pilot_roof_candidates`` for DuckDB.
+PILOT_ROOF_CANDIDATES_SQL = """
+WITH kept AS (
+  SELECT * FROM building_docs
+  QUALIFY row_number() OVER (
+    PARTITION BY source, geometry.type, geometry.coordinates ORDER BY metadata.fecha_carga, doc_id) = 1
+)
+SELECT source, municipality_code,
+       CAST(row_number() OVER (PARTITION BY source, municipality_code ORDER BY area_m2 DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, area_m2, area_m2 * 175.2 AS kwh_year
+FROM kept WHERE municipality_code != '' QUALIFY rank <= 15
+"""
+
+
+def write_buildings_by_roof_size(spark: SparkSession, data_dir: str, path: str) -> None:
+    """All stored buildings in order of municipality code, the largest roofs first."""
+    order = [F.asc("municipality_code"), F.desc("area_m2")]
+    read_table(spark, data_dir, "building_docs").repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)

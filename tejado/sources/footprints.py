@@ -29,9 +29,13 @@ def parse_feature(line: Column) -> Column:
 def is_json_object(line: Column, parsed: Column) -> Column:
     """The line is a JSON object with nothing after it. A clean parse proves it; a line flagged
     corrupt (bad text or a member of unexpected type) is re-checked for being
-    an object at all, which only costs time on the rare flagged lines."""
+    an object at all, which only costs time on the rare flagged lines. The parser
+    stops after the first value, so the values of the line are counted, as those
+    of an array that one more value closes."""
+    single = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    ends = F.endswith(F.btrim(line, F.lit(" \t\r\n")), F.lit("}"))
     return (
-        F.when(parsed.isNull() | ~F.endswith(F.btrim(line, F.lit(" \t\r\n")), F.lit("}")), F.lit(False))
+        F.when(parsed.isNull() | ~ends | ~F.coalesce(single, F.lit(False)), F.lit(False))
         .when(parsed["_corrupt_record"].isNull(), F.lit(True))
         .otherwise(F.from_json(line, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull())
     )
@@ -69,5 +73,19 @@ def prop(name: str) -> Column:
     return F.col("props").getItem(name)
 
 
+def is_number(name: str) -> Column:
+    """Whether a property that is present holds a JSON value other than a text such as "0.8".
+
+    Only lines that may hold a text under that name are parsed again."""
+    may_be_text = F.col("line").rlike(rf'"{name}"\s*:\s*"|\\u')
+    value = F.try_variant_get(F.try_parse_json("line"), f"$.properties.{name}", "variant")
+    return F.when(may_be_text, F.schema_of_variant(value) != "STRING").otherwise(F.lit(True))
+
+
+def number(name: str) -> Column:
+    """A property value as a number (null when it is missing or anything else)."""
+    return F.when(prop(name).isNotNull() & is_number(name), prop(name).try_cast("double"))
+
+
 def has_prop(name: str) -> Column:
     return F.coalesce(F.map_contains_key(F.col("props"), F.lit(name)), F.lit(False))
