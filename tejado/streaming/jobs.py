@@ -55,10 +55,13 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def line_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The lines table read as a file stream (one micro-batch per new file)."""
+def line_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The lines table read as a file stream: one micro-batch per new file, or one
+    for all new files if ``files_per_trigger`` is None."""
     table = read_table(spark, data_dir, LINES_TABLE)
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(table.schema)
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
     first = table.select("_metadata.file_name").first()
     if first is None or first[0] != f"{LINES_TABLE}.parquet":
         return stream.parquet(table_path(data_dir, LINES_TABLE))
@@ -161,11 +164,16 @@ def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str, lateness: str
     """Run the de-duplicating stream to the end of the available input; return
     the written lines. Unparsable lines go to ``out_dir/unparsable``.
 
-    ``lateness`` is the watermark delay: a feature's state lives until the
-    watermark passes its last written copy plus seven days, and Spark drops
-    input rows that arrive behind the watermark. Set it to the largest arrival
-    delay a source can have; state grows with it."""
-    parsed = parse_lines(line_stream(spark, data_dir))
+    Files need not be sorted by arrival time, so all that are available form one
+    micro-batch: its copies are decided in arrival order, and no file moves the
+    watermark past the rows of another.
+
+    ``lateness`` is the watermark delay between runs on the same ``out_dir``: a
+    feature's state lives until the watermark passes its last written copy plus
+    seven days, and Spark drops rows of later files that are behind the
+    watermark. Set it to the largest arrival delay a source can have; state
+    grows with it."""
+    parsed = parse_lines(line_stream(spark, data_dir, files_per_trigger=None))
     usable = parsed.where(F.col("mp").isNotNull())
     keyed = usable.select(feature_copy_key().alias("copy_key"), "line_id", "dataset", "ingested_at")
     written = (

@@ -95,6 +95,16 @@ def test_streams_read_tables_of_several_files_and_keep_late_lines(spark, tmp_pat
     assert sum(r.n_lines for r in counts) == 4
 
 
+def test_stream_dedup_keeps_all_lines_of_unsorted_files_over_many_months(spark, tmp_path):
+    # the newest file comes first; line 3 is a copy of line 1, five days later
+    lines = line_rows(spark, [feature(-74.0), feature(-73.0), feature(-72.0), feature(-73.0)], days=(200, 10, 100, 15)).coalesce(1)
+    path = str(tmp_path / "footprint_lines.parquet")
+    for k in (0, 3, 2, 1):
+        lines.where(f"line_id = {k}").write.mode("append").parquet(path)
+    got = jobs.stream_dedup(spark, str(tmp_path), str(tmp_path / "dedup")).collect()
+    assert sorted(r.line_id for r in got) == [0, 1, 2]
+
+
 def test_a_finished_load_changes_nothing_when_run_again(spark, small_dir, tmp_path):
     lines = read_table(spark, small_dir, "footprint_lines").where("line_id % 10 = 0")
     layer = read_table(spark, small_dir, "municipality_features")
