@@ -83,7 +83,7 @@ def piece_starts(codes: np.ndarray) -> np.ndarray:
         if found:
             new[at + 1] = False
             end = at + 1 + found.end()
-            if kinds[end] == LETTER:
+            if end < len(kinds) and kinds[end] == LETTER:
                 new[end] = True
     return np.flatnonzero(new)
 

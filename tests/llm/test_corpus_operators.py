@@ -118,6 +118,13 @@ def test_tokens_equal_those_of_the_tokenizers_library(tokenizer, monkeypatch):
     assert [ids.tolist() for ids in encoder(texts)] == expected
 
 
+def test_a_long_text_may_be_cut_after_a_contraction(tokenizer, monkeypatch):
+    monkeypatch.setattr(pieces, "BATCH_CHARS", 2000)
+    texts = [f"{word} " * 1500 for word in ("don't", "we're", "it's")]
+    encoder = bpe._worker(pieces.tokenizer_file())[0]
+    assert [ids.tolist() for ids in encoder(texts)] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_decoding_gives_the_text_back(spark):
     docs = table(spark, list(enumerate(ODD_TEXTS)) + odd_rows())
     back = bpe.decode(bpe.encode(docs))
