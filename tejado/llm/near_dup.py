@@ -86,7 +86,7 @@ def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
         words = np.empty(0, np.uint64)
     joined = np.zeros(len(words), np.uint64)
     for k in range(SHINGLE):
-        joined[: len(words) - k] += words[k:] * factors[k]
+        joined[: max(0, len(words) - k)] += words[k:] * factors[k]
     joined = _mixed(joined)
     ends = np.cumsum([len(text) + 1 for text in texts]) + 1
     last = 0

@@ -86,6 +86,14 @@ def test_near_duplicates_follow_chains_and_keep_every_link(spark, monkeypatch, t
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_short_texts_have_one_shingle_each_alone_in_a_partition(spark):
+    rows = [(k, prose(k, k)) for k in range(1, 6)]
+    alone = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    found = {r.doc_id: (r.n, r.node) for r in near_dup.signatures(alone).collect()}
+    together = {r.doc_id: (r.n, r.node) for r in near_dup.signatures(alone.coalesce(1)).collect()}
+    assert found == together and all(n == 1 for n, _ in found.values())
+
+
 def test_empty_table_gives_empty_results(spark):
     none = table(spark, odd_rows()).limit(0)
     assert near_dup.near_duplicates(none).count() == 0
