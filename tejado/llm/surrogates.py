@@ -2,8 +2,10 @@
 
 Every distinct entity of the corpus gets one surrogate, so mentions of the same
 person, address or number still belong together, and different ones stay
-different. Surrogates follow from a secret key; a collision, between two
-surrogates or with an entity that really occurs, is resolved by another try.
+different. Spellings of one entity, such as SMITH and Smith or a number with and
+without spaces, share a surrogate, which takes the form of each mention.
+Surrogates follow from a secret key; a collision, between two surrogates or with
+an entity that really occurs, is resolved by another try.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ NUMBERS = re.compile(
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?|\d{3}[.-](?=\d{3}[.-]\d{4}))\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d))"
     r")"
 )
-# A name is recognised by the title before it, which also tells the gender.
+# A name is recognised by the title before it, which also tells the gender, and
+# then wherever else it stands in the same text.
 TITLES = {
     "m": "Mr Herr Monsieur Señor Sr Г-н Господин Κύριος".split(),
     "f": "Mrs Ms Miss Frau Madame Mme Señora Sra Г-жа Госпожа Κυρία".split(),
@@ -40,6 +43,7 @@ NAMES = re.compile(
     rf"\b(?P<title>{'|'.join(t for titles in TITLES.values() for t in titles)})\b\.? "
     r"(?:(?P<first>[^\W\d_a-z][^\W\d_]+) )?(?P<last>[^\W\d_a-z][^\W\d_]+)"
 )
+CAPITALISED = re.compile(r"\b[^\W\d_a-z][^\W\d_]+\b")
 FIRST_NAMES = {
     ("LATIN", "m"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Karl Leo Martin Nico Oscar Paul Robin Simon Thomas Victor".split(),
     ("LATIN", "f"): "Alma Bianca Clara Diana Emma Flora Greta Helena Irene Julia Karla Laura Maria Nina Olivia Paula Rosa Sofia Teresa".split(),
@@ -66,19 +70,48 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             found.append((at - len(head[0]), tail.end(), "email", text[at - len(head[0]) : tail.end()]))
         at = text.find("@", at + 1)
     found += [(*m.span(m.lastgroup or 0), m.lastgroup, m[m.lastgroup]) for m in NUMBERS.finditer(text)]
+    firsts, lasts, titled = {}, {}, []
     for m in NAMES.finditer(text):
         gender = next(g for g, titles in TITLES.items() if m["title"] in titles)
         if m["first"]:
-            found.append((*m.span("first"), f"first name {gender}", m["first"]))
-        found.append((*m.span("last"), "last name", m["last"]))
+            titled.append((*m.span("first"), f"first name {gender}", m["first"]))
+            firsts.setdefault(common_form("name", m["first"]), f"first name {gender}")
+        titled.append((*m.span("last"), "last name", m["last"]))
+        lasts[common_form("name", m["last"])] = "last name"
+    if titled:
+        known, starts = firsts | lasts, {start for start, *_ in titled}
+        for m in CAPITALISED.finditer(text):
+            kind = known.get(common_form("name", m[0]))
+            if kind and m.start() not in starts and not m[0][0].islower():
+                titled.append((*m.span(), kind, m[0]))
     kept, end = [], 0
-    for entity in sorted(found):
+    # where an address starts with a name, the address counts
+    for entity in sorted(found + titled, key=lambda x: (x[0], -x[1])):
         if entity[0] >= end:
             kept.append(entity)
             end = entity[1]
     return kept
 
 
+def common_form(kind: str, value: str) -> str:
+    """The same text for all spellings of an entity."""
+    if "name" in kind:
+        return value.upper().title()
+    if kind == "email":
+        return value.lower()
+    return value if kind == "ip" else "".join(str(int(char)) for char in value if char.isdecimal())
+
+
+def in_form_of(mention: str, new: str) -> str:
+    """A surrogate with the capitals, or the spaces and signs, of the mention that it replaces."""
+    if new.isdecimal():
+        digits = iter(new)
+        return "".join(next(digits) if char.isdecimal() else char for char in mention)
+    if "@" in new and len(new) == len(mention):
+        return "".join(b.upper() if a.isupper() else b for a, b in zip(mention, new))
+    return new.upper() if mention.isupper() else new
+
+
 def script_of(value: str) -> str:
     for char in value:
         name = unicodedata.name(char, "")
@@ -129,12 +162,13 @@ def _luhn(number: str) -> int:
 
 
 def entities(docs: DataFrame) -> DataFrame:
-    """One row ``(doc_id, text_key, start, end, kind, value)`` for each entity."""
+    """One row ``(doc_id, text_key, start, end, kind, value)`` for each entity, ``value`` in its common form."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(row, *entity) for row, text in enumerate(batch.column(2).to_pylist()) for entity in find_entities(text or "")]
             rows, starts, ends, kinds, values = zip(*found) if found else ((),) * 5
+            values = list(map(common_form, kinds, values))
             ids = batch.select([0, 1]).take(pa.array(rows, pa.int64()))
             new = [pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(kinds, pa.string()), pa.array(values, pa.string())]
             yield pa.RecordBatch.from_arrays([*ids.columns, *new], ["doc_id", "text_key", "start", "end", "kind", "value"])
@@ -189,7 +223,8 @@ def replace_entities(docs: DataFrame, key: str = KEY) -> DataFrame:
         for text, changes in zip(texts, spans):
             parts, at = [], 0
             for change in changes:
-                parts += [text[at : change["start"]], change["surrogate"]]
+                mention = text[change["start"] : change["end"]]
+                parts += [text[at : change["start"]], in_form_of(mention, change["surrogate"])]
                 at = change["end"]
             new.append("".join(parts) + text[at:])
         return pd.Series(new, dtype=object)
