@@ -22,19 +22,22 @@ FORMATS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 # Character classes whose long runs are candidates for the entropy test: kind,
-# run, least entropy in bits of a window of WINDOW characters.
+# run, least entropy in bits of a window of WINDOW characters. The fewer characters
+# a class has, the fewer bits a random run reaches.
 CLASSES = (
     ("entropy_hex", r"(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_=-])", 3.2),
     ("entropy_base64", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}", 3.9),
+    ("entropy_lower", r"(?<![A-Za-z0-9])(?=[0-9a-f]*[g-z])[0-9a-z]{20,}(?![A-Za-z0-9])", 3.2),
 )
 WINDOW = 20
-# Candidates that are no secrets: words and paths of letters, plain numbers,
-# UUIDs, alphabets in order, and documentation samples.
+# Candidates that are no secrets: words and paths of letters, plain numbers, UUIDs.
 ALLOWED = (
     r"^[A-Za-z/_=-]+$|^[0-9/_=+-]+$"
     r"|^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-    r"|(?i:0123456789|abcdefghij|example|placeholder|x{8})"
 )
+# Alphabets in order and documentation samples, which make a span harmless unless
+# they only belong to the name before "=" and a value.
+SAMPLES = r"(?i:0123456789|abcdefghij|example|placeholder|x{8})(?![^=]*=[^=])"
 FIRST, LAST = ord("+"), ord("z")
 
 
@@ -132,10 +135,15 @@ def _known(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
 def _unknown(text: Column, kind: str, pattern: str, least: float) -> Column:
     candidates = F.filter(_matches(text, pattern, 0), lambda x: ~x["match"].rlike(ALLOWED))
     scored = F.transform(
-        candidates, lambda x: F.struct(x["start"].alias("start"), _hot_part(x["match"], least).alias("hot"))
+        candidates, lambda x: F.struct(x["start"].alias("start"), x["match"].alias("match"), _hot_part(x["match"], least).alias("hot"))
     )
+
+    def no_sample(x: Column) -> Column:
+        hot = x["hot"]
+        return ~F.substring(x["match"], hot["first"] + 1, hot["last"] - hot["first"]).rlike(SAMPLES)
+
     return F.transform(
-        F.filter(scored, lambda x: x["hot"]["first"] >= 0),
+        F.filter(scored, lambda x: (x["hot"]["first"] >= 0) & no_sample(x)),
         lambda x: _span(x["start"] + x["hot"]["first"], x["start"] + x["hot"]["last"], kind),
     )
 
@@ -150,8 +158,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Positions are code points, ends exclusive; spans stand by start, then in the
     order of ``FORMATS`` and ``CLASSES``. Known formats are always reported; a
     run of a character class is reported from its first to its last window of
-    high entropy unless it is on the allow-list. A null text has no secrets. An
-    input column named ``secrets`` is replaced.
+    high entropy unless the run is on the allow-list or the span holds a sample. A
+    null text has no secrets. An input column named ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     parts = [_known(text, *known) for known in FORMATS] + [_unknown(text, *unknown) for unknown in CLASSES]
