@@ -33,8 +33,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark."""
-    return _without(docs, contamination.contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0"))
+    """Documents that hold no passage of a benchmark, not even with its words in another order."""
+    found = contamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
+    return _without(docs, found.where("n_hit > 0 OR n_near > 0"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ from .shared import ascii_lower, broadcast_if_small, documents, join_rows, saved
 WINDOW = 10
 # Posting lists that are intersected for each phrase, the rarest first.
 RAREST = 2
+# Least number of different words in a window that is searched by proximity: fewer
+# stand close together by chance.
+DIFFERENT = 7
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # No word is empty, so the empty term can mark the end of each document.
 END = ""
@@ -75,7 +78,7 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def rarest_terms(phrases: DataFrame, index: DataFrame, count: int) -> DataFrame:
-    """``(phrase, n, term, offset, lists)``: the ``count`` terms of each phrase with the fewest postings."""
+    """``(phrase, n, term, offset, rank, lists)``: the ``count`` terms of each phrase with the fewest postings."""
     each = phrases.select("phrase", "n", F.posexplode(terms(F.col("phrase"))).alias("offset", "term"))
     sizes = index.where(F.col("term") != END).groupBy("term").agg(F.count("*").alias("postings"))
     first = each.groupBy("phrase", "n", "term").agg(F.min("offset").alias("offset"))
@@ -83,7 +86,7 @@ def rarest_terms(phrases: DataFrame, index: DataFrame, count: int) -> DataFrame:
     order = Window.partitionBy("phrase").orderBy("postings", "offset")
     return (
         ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-        .withColumn("lists", F.count("*").over(Window.partitionBy("phrase"))).drop("rank", "postings")
+        .withColumn("lists", F.count("*").over(Window.partitionBy("phrase"))).drop("postings")
     )
 
 
@@ -120,42 +123,58 @@ def exact_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame) -> Data
     return near.withColumn("hits", F.filter("hits", same)).drop("_words")
 
 
-def proximity_matches(phrases: DataFrame, index: DataFrame, slack: int = 5) -> DataFrame:
+def proximity_matches(phrases: DataFrame, index: DataFrame, slack: int = 5, known: DataFrame | None = None) -> DataFrame:
     """``(doc_id, text_key, phrase, at)`` where all terms of a phrase stand close together.
 
-    ``at`` is a posting of the phrase's rarest term with every other term at
-    most ``n + slack`` words away, in any order. Postings meet by document and
-    block of positions, so a long document is not one group.
+    ``phrase`` is the hash of the phrase and ``at`` a posting of its rarest term
+    with every other term at most ``n + slack`` words away, in any order. A phrase
+    of one term has no order and no match. Phrases and documents in
+    ``known(doc_id, text_key, phrase)`` are left out.
+
+    Postings meet by document and block of positions, so a long document is not
+    one group. The two rarest terms meet first, which leaves few places for the
+    others.
     """
-    every = rarest_terms(phrases.select("phrase", "n").distinct(), index, WINDOW)
-    first = F.row_number().over(Window.partitionBy("phrase").orderBy("offset"))
-    anchors = (
-        rarest_terms(phrases.select("phrase", "n").distinct(), index, 1).select("phrase", "term")
-        .join(index, "term").select("phrase", "doc_id", "text_key", "at")
+    every = saved(
+        rarest_terms(phrases.select("phrase", "n").distinct(), index, WINDOW).where("lists > 1")
+        .select(F.xxhash64("phrase").alias("phrase"), "term", "rank", "lists", (F.col("n") + slack).alias("reach")),
+        "phrase-terms",
     )
-    reach = F.col("n") + slack
-    wanted = (
-        anchors.join(every.withColumn("number", first), "phrase")
-        .select(
-            "phrase", "doc_id", "text_key", F.col("at").alias("anchor"), "term", "number", "lists", reach.alias("reach"),
-            F.explode(F.array(*[F.floor(F.col("at") / (WINDOW + slack)) + k for k in (-1, 0, 1)])).alias("block"),
-        )
+    block = F.floor(F.col("at") / (WINDOW + slack))
+    around = F.explode(F.array(*[F.floor(F.col("anchor") / (WINDOW + slack)) + k for k in (-1, 0, 1)])).alias("block")
+
+    def postings(rank: int) -> DataFrame:
+        return index.join(broadcast_if_small(every.where(F.col("rank") == rank)), "term")
+
+    def close(keys: list[str]) -> list[Column]:
+        return [*[F.col(f"w.{c}").eqNullSafe(F.col(f"p.{c}")) for c in keys], F.abs(F.col("p.at") - F.col("w.anchor")) <= F.col("w.reach")]
+
+    place = ["doc_id", "text_key", "phrase"]
+    first = postings(1).withColumnRenamed("at", "anchor").select(*place, "reach", "anchor", around)
+    second = postings(2).select(*place, "at", block.alias("block"))
+    anchors = first.alias("w").join(second.alias("p"), close([*place, "block"]), "left_semi").select(*place, "anchor").distinct()
+    if known is not None:
+        same = [F.col(f"a.{c}").eqNullSafe(F.col(f"k.{c}")) for c in place]
+        anchors = anchors.alias("a").join(known.select(*place).alias("k"), same, "left_anti")
+    anchors = saved(anchors, "anchors")
+    wanted = saved(anchors.join(broadcast_if_small(every), "phrase").select(*place, "anchor", "term", "rank", "lists", "reach", around), "wanted-terms")
+    met = index.withColumn("block", block).alias("p").join(
+        broadcast_if_small(wanted).alias("w"), close(["doc_id", "text_key", "term", "block"])
     )
-    postings = index.withColumn("block", F.floor(F.col("at") / (WINDOW + slack)))
-    near = [F.col(f"w.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("doc_id", "text_key", "term", "block")]
-    met = wanted.alias("w").join(postings.alias("p"), [*near, F.abs(F.col("p.at") - F.col("anchor")) <= F.col("reach")])
     return (
-        met.groupBy("w.doc_id", "w.text_key", "phrase", "anchor", "lists")
-        .agg(F.bit_or(F.expr("shiftleft(1, number)")).alias("found"))
+        met.groupBy("w.doc_id", "w.text_key", "w.phrase", "w.anchor", "w.lists")
+        .agg(F.bit_or(F.expr("shiftleft(1, w.rank)")).alias("found"))
         .where(F.bit_count("found") == F.col("lists")).select("doc_id", "text_key", "phrase", F.col("anchor").alias("at"))
     )
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, n_words, n_hit, items)`` for every row of ``docs``.
+    """``(doc_id, text_key, n_words, n_hit, items, n_near, near_items)`` for every row of ``docs``.
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window and
-    ``items`` holds the ids of the items with such a window. Null and empty
+    ``items`` holds the ids of the items with such a window. ``n_near`` counts the
+    full windows whose words stand close together in another order or with others
+    between them, and ``near_items`` holds the ids of their items. Null and empty
     texts have no words. Rows that repeat an id are told apart by their text;
     items without an id count as hits but are not listed.
     """
@@ -177,17 +196,29 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         .join(broadcast_if_small(sources), "phrase").groupBy("doc_id", "text_key").agg(F.collect_set("item_id").alias("items"))
     )
     counted = hits.select("doc_id", "text_key", covered.alias("n_hit"))
+    full = windows.where((F.col("n") == WINDOW) & (F.size(F.array_distinct(terms(F.col("phrase")))) >= DIFFERENT))
+    exact = hits.select("doc_id", "text_key", F.explode(F.transform("hits", lambda h: h["phrase"])).alias("phrase")).distinct()
+    near = saved(
+        proximity_matches(full, index, known=exact).join(broadcast_if_small(sources), "phrase").groupBy("doc_id", "text_key")
+        .agg(F.count_distinct("phrase").alias("n_near"), F.collect_set("item_id").alias("near_items")),
+        "near-matches",
+    )
     every = index.where(F.col("term") == END).select("doc_id", "text_key", F.col("at").alias("n_words"))
-    return join_rows(join_rows(every, counted, "left"), named, "left").select(
+    found = join_rows(join_rows(every, counted, "left"), named, "left")
+    return join_rows(found, broadcast_if_small(near.select("doc_id", "text_key", "n_near", "near_items")), "left").select(
         "doc_id", "text_key", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
     )
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many words repeat benchmark passages, and of which items."""
+    """Per document, how many words repeat benchmark passages, of which items, and
+    the items whose words it has close together in another order."""
     found = contamination(documents(spark, data_dir).select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join(F.array_sort("near_items"), ",").alias("near_items"),
     )

@@ -46,6 +46,15 @@ def test_proximity_finds_reordered_terms(spark):
     assert {r.doc_id for r in contamination.proximity_matches(phrases, index).collect()} == {1, 2}
 
 
+def test_contamination_reports_reordered_passages_apart_from_exact_ones(spark):
+    passage = prose(9, 25).split()
+    swapped = [word for k in range(0, 24, 2) for word in (passage[k + 1], passage[k])]
+    rows = odd_rows() + [(30, " ".join(passage)), (31, " ".join(swapped)), (32, " ".join(passage[:9])), (33, f" {'x ' * 40}".join(passage))]
+    benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, "One word")], "item_id long, text string")
+    found = {r.doc_id: (r.n_hit, r.n_near > 0, r.near_items) for r in contamination.contamination(table(spark, rows), benchmark).where("doc_id >= 30").collect()}
+    assert found == {30: (25, False, []), 31: (0, True, ["1"]), 32: (0, False, []), 33: (0, False, [])}
+
+
 def groups(rows):
     """Component and set size of each row, from all pairs."""
     sets = []
