@@ -28,8 +28,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_dup.near_duplicates(docs).where("NOT kept"))
+    """One document of each group of near duplicates: the one with the smallest id, then
+    the smallest key of its text, and one of rows that repeat both. Texts without
+    words are in no group and stay."""
+    grouped = near_dup.near_duplicates(docs).where("component IS NOT NULL").select("doc_id", "text_key", "component")
+    grouped = saved(grouped, "grouped")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = saved(grouped.groupBy("component").agg(F.min(order).alias("row")).select("row.doc_id", "row.text_key"), "first-of-group")
+    left = _without(docs, join_rows(grouped, first, "left_anti"))
+    repeated = saved(grouped.groupBy("doc_id", "text_key").count().where("count > 1").drop("count"), "repeated")
+    if repeated.isEmpty():
+        return left
+    repeated = broadcast_if_small(repeated)
+    once = join_rows(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_rows(left, repeated, "left_anti").unionByName(once)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -151,13 +151,15 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, n_shingles, component_id, kept)`` for every row of ``docs``.
+    """``(doc_id, text_key, n_shingles, component_id, component, kept)`` for every row of ``docs``.
 
     Documents are linked if they share ``PERCENT`` of their shingles; a component
     holds everything that links reach, and ``component_id`` is its smallest
     ``doc_id``. That document is kept. A text without words is linked with
     nothing. Rows that repeat an id are separate documents, told apart by their
     text; a row without an id is kept only where its component has no id at all.
+    ``component`` also tells components with the same smallest id apart; it is
+    null for a text without words.
     """
     rows = saved(signatures(docs), "signatures")
     sets = saved(
@@ -186,9 +188,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         groups = connected_components(docs.sparkSession, links.unionByName(saved(block_links(rest, texts), "block-links")))
     every = rows.join(sets.select("node", "first"), "node", "left")
     named = groups.join(sets, "node").groupBy("component").agg(F.min("first").alias("least"))
-    every = every.join(saved(groups.join(named, "component").select("node", "least"), "components"), "node", "left")
+    every = every.join(saved(groups.join(named, "component").select("node", "component", "least"), "components"), "node", "left")
     component = F.coalesce("least", "first", "doc_id")
-    found = every.select("doc_id", "text_key", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    found = every.select(
+        "doc_id", "text_key", F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce("component", "node").alias("component")
+    )
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -289,4 +293,4 @@ def _texts(docs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of shingles, its component, and whether it stays."""
-    return near_duplicates(documents(spark, data_dir).select("doc_id", "text")).drop("text_key")
+    return near_duplicates(documents(spark, data_dir).select("doc_id", "text")).drop("text_key", "component")

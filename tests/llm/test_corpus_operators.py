@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tejado.llm import bpe, contamination, near_dup, pieces, sharding, token_files, warc
 from tejado.llm.shared import run_folder
 
@@ -95,6 +96,14 @@ def test_near_duplicates_follow_chains_and_keep_every_link(spark, monkeypatch, t
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
+    first, second = edited(77, []), edited(77, [0])
+    rows = [(1, first), (1, first), (1, second), (2, second), (3, prose(5, 50)), (3, prose(6, 50)), (None, prose(7, 50)), (None, prose(7, 50)), (4, "")]
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each(spark, table(spark, rows), "").collect()]
+    assert len([row for row in left if row in rows[:4]]) == 1 and (2, second) not in left
+    assert ordered(row for row in left if row not in rows[:4]) == ordered([*rows[4:7], rows[8]])
+
+
 def test_short_texts_have_one_shingle_each_alone_in_a_partition(spark):
     rows = [(k, prose(k, k)) for k in range(1, 6)]
     alone = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
