@@ -26,6 +26,8 @@ from .stores import open_store
 # Compressed bytes after which a file ends, and payload bytes of a shard about.
 FILE_BYTES = 8 << 20
 SHARD_BYTES = 32 << 20
+# Parts into which a range of page ids is split if it holds more than a shard.
+PARTS = 64
 # Smallest payload that may be replaced by a reference.
 MIN_REPEATED = 100
 DATE = "1970-01-01T00:00:00Z"
@@ -57,29 +59,41 @@ def record(page_id: int | None, url: str | None, payload: bytes, first: int | No
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def range_cuts(sizes: DataFrame, size: int = SHARD_BYTES) -> tuple[int, int, list[tuple[int, int]]]:
+def range_cuts(sizes: DataFrame, size: int = SHARD_BYTES) -> tuple[int, int, list[tuple[int, list[tuple[int, int]]]]]:
     """Cut ``sizes(page_id, bytes)`` into shards by page id, from the ids and sizes alone.
 
-    Ids are grouped into equal ranges, at least 4096 and four for each shard, and
-    a new shard starts after every ``size`` bytes. Returns the lowest id, the
-    width of a range, and the shard of each range that has pages.
+    Ids are grouped into equal ranges, at least 4096 and four for each shard. A
+    range of more than ``size`` bytes is split again, down to single ids, and a
+    new shard starts after every ``size`` bytes. Returns the lowest id, the width
+    of a range, and for each range that has pages its shards, each with its first
+    place above the lowest id.
     """
     low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).first()
     if low is None:
-        return 0, 1, [(0, 0)]
+        return 0, 1, [(0, [(0, 0)])]
     width = max(1, -(-(high - low + 1) // max(4096, 4 * total // size)))
-    sums = sizes.groupBy(_range(low, width).alias("range")).agg(F.sum("bytes")).collect()
-    before, cuts, shard = 0, [], 0
-    for number, held in sorted(sums):
+    rows = sizes.select(_place(low).alias("place"), "bytes").withColumn("start", F.expr(f"place div {width} * {width}"))
+    sums, step = dict(map(tuple, rows.groupBy("start").agg(F.sum("bytes")).collect())), width
+    while step > 1 and (large := [start for start, held in sums.items() if held > size]):
+        step = -(-step // PARTS)
+        wanted = F.broadcast(sizes.sparkSession.createDataFrame([(start,) for start in large], "start long"))
+        rows = rows.join(wanted, "start").withColumn("start", F.expr(f"start + (place - start) div {step} * {step}"))
+        for start in large:
+            del sums[start]
+        sums |= dict(map(tuple, rows.groupBy("start").agg(F.sum("bytes")).collect()))
+    before, cuts, shard = 0, {}, 0
+    for start, held in sorted(sums.items()):
         if before >= size:
             before, shard = 0, shard + 1
-        cuts.append((number, shard))
+        shards = cuts.setdefault(start // width, [])
+        if not shards or shards[-1][1] != shard:
+            shards.append((start, shard))
         before += held
-    return low, width, cuts
+    return low, width, list(cuts.items())
 
 
-def _range(low: int, width: int) -> Column:
-    return F.coalesce(F.expr(f"(page_id - {low}) div {width}"), F.lit(0))
+def _place(low: int) -> Column:
+    return F.coalesce(F.expr(f"page_id - {low}"), F.lit(0)).cast("long")
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -104,10 +118,12 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
         repeated.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-pages"
     )
     notes = repeated.join(firsts, "digest").where(~F.col("page_id").eqNullSafe(F.col("first"))).select("page_id", "digest", "first").distinct()
-    both = rows.unionByName(notes, allowMissingColumns=True).withColumn("_range", _range(low, width))
-    shards = pages.sparkSession.createDataFrame(cuts, "_range long, shard int")
+    both = rows.unionByName(notes, allowMissingColumns=True).withColumn("_place", _place(low))
+    both = both.withColumn("_range", F.expr(f"_place div {width}"))
+    shards = pages.sparkSession.createDataFrame(cuts, "_range long, _shards array<struct<start: long, shard: int>>")
+    shard = F.array_max(F.filter("_shards", lambda x: x["start"] <= F.col("_place")))["shard"]
     dealt = (
-        both.join(F.broadcast(shards), "_range").repartitionById(cuts[-1][1] + 1, F.col("shard"))
+        both.join(F.broadcast(shards), "_range").withColumn("shard", shard).repartitionById(cuts[-1][1][-1][1] + 1, F.col("shard"))
         .sortWithinPartitions("page_id", "digest", F.col("first").desc_nulls_last(), "url")
         .select("page_id", "url", "payload", "digest", "first", "shard")
     )

@@ -200,6 +200,19 @@ def test_archives_round_trip_with_revisits_and_fixed_bytes(spark, monkeypatch):
     assert got[61] == got[62] == (5, "response", None) and got[63][0] == 0 and got[None][0] == 9
 
 
+def test_one_far_page_id_leaves_the_other_pages_in_many_shards(spark, monkeypatch):
+    sizes = spark.createDataFrame([(k, 100) for k in [None, *range(1000), 10**15]], "page_id long, bytes long")
+    low, width, cuts = warc.range_cuts(sizes, 1000)
+    # 100,200 bytes in shards of less than twice the size
+    assert low == 0 and len({shard for _, shards in cuts for _, shard in shards}) > 50
+    pages = spark.createDataFrame([(k, "u", f"{k} " * 99, "x") for k in [None, *range(200), 10**15]], PAGES)
+    folder = run_folder(spark, "far-pages")
+    monkeypatch.setattr(warc.range_cuts, "__defaults__", (5000,))
+    manifest = warc.write_archives(pages, folder)
+    assert manifest.count() > 10
+    assert ordered(r.page_id for r in warc.read_archives(manifest, folder).collect()) == ordered([None, *range(200), 10**15])
+
+
 def test_shards_fit_the_limit_and_split_only_where_needed(spark):
     rows = odd_rows() + [(k, "x" * (k % 50)) for k in range(1000, 2000)]
     found = sharding.shard_by_size(table(spark, rows), 2000).collect()
