@@ -156,3 +156,23 @@ def prepared_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row report of loading the prepared feature lines: documents loaded,
     lines rejected as errors and the success percentage."""
     return prepared_load_counts(load_prepared_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# one document
+# ---------------------------------------------------------------------------
+
+def write_feature_collection(features: DataFrame, path: str, order: str = "feature_no", column: str = "line") -> None:
+    """Write features (one JSON text a row) as a single FeatureCollection document.
+
+    ``path`` becomes a folder that holds the document. One task writes it, since a file
+    has one writer; it holds a row at a time. ``order`` names a column without repeated
+    values. Prefer GeoJSON lines where readers allow it.
+    """
+    rows = features.select(F.lit(1).alias("part"), F.col(order).cast("long").alias("at"), F.col(column).alias("text"))
+    first = rows.agg(F.min("at")).first()[0]
+    rows = rows.withColumn("text", F.concat(F.when(F.col("at") == first, "").otherwise(","), "text"))
+    ends = features.sparkSession.createDataFrame(
+        [(0, 0, '{"type":"FeatureCollection","features":['), (2, 0, "]}")], "part int, at long, text string"
+    )
+    ends.unionByName(rows).orderBy("part", "at").select("text").coalesce(1).write.text(path)
