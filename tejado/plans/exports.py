@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tejado.functions import geometry as G
@@ -18,6 +18,7 @@ from tejado.plans import footprints as FP
 from tejado.plans import municipalities as M
 from tejado.sources.footprints import has_prop, number, parse_lines, prop
 from tejado.sources.tables import read_table
+from tejado.sources.versioned import replace_table
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -144,6 +145,22 @@ def load_prepared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_documents(read_table(spark, data_dir, "footprint_lines"))
 
 
+def replace_buildings(lines: DataFrame, table: str, load_no: int) -> dict[str, int]:
+    """Replace the buildings table by the documents of prepared lines; returns loaded and rejected lines.
+
+    Both are counted by the pass that writes. If the load fails, readers keep the table
+    as it was (``tejado.sources.versioned``), and the load can simply be repeated.
+    """
+    counts = Observation("prepared lines")
+    docs = prepared_documents(lines).observe(counts, F.count_if("ok").alias("loaded"), F.count_if(~F.col("ok")).alias("rejected"))
+    rows = keep_where(docs, F.col("ok")).select(
+        F.col("line_id").alias("building_id"), "source", "municipality_code", "municipality_name", "department", "area_m2", "confidence",
+        F.lit(load_no).alias("load_no"),
+    )
+    replace_table(rows, table)
+    return counts.get
+
+
 def prepared_load_counts(docs: DataFrame) -> DataFrame:
     """Loaded, error and success-percentage counts of a prepared-lines load."""
     return docs.agg(F.count_if("ok").alias("loaded"), F.count_if(~F.col("ok")).alias("errors")).withColumn(

@@ -21,6 +21,7 @@ from tejado.operators import spatial_index as S
 from tejado.plans import municipalities as M
 from tejado.sources.footprints import has_prop, number, parse_lines, prop
 from tejado.sources.tables import read_table
+from tejado.sources.versioned import read_current, replace_table
 
 # Largest municipality table that is broadcast to attach names to matches.
 MAX_BROADCAST_MUNICIPALITIES = 100_000
@@ -274,9 +275,10 @@ def footprint_etl_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_footprint_etl(
     spark: SparkSession, lines: DataFrame, features: DataFrame, out_dir: str, load_time: Column | None = None
 ) -> dict:
-    """Load raw lines: buildings to ``out_dir/buildings`` (partitioned by source,
-    replacing earlier contents), rejected lines with their violations to
-    ``out_dir/quarantine``, the run report to ``out_dir/run_metrics``.
+    """Load raw lines: buildings to ``out_dir/buildings`` (partitioned by source),
+    rejected lines with their violations to ``out_dir/quarantine``, the run report to
+    ``out_dir/run_metrics``. The first two replace their tables as a whole; read them
+    with ``tejado.sources.versioned.read_current``.
 
     The buildings table carries an ``assigned`` flag (centroid inside a
     municipality). The quarantine pass re-reads the lines but skips measuring
@@ -290,14 +292,13 @@ def run_footprint_etl(
     buildings_path = os.path.join(out_dir, "buildings")
     quarantine_path = os.path.join(out_dir, "quarantine")
     rows = building_rows(assessed, load_time, keep_flag=True)
-    rows.write.mode("overwrite").partitionBy("source").parquet(buildings_path)
-    keep_where(c, F.size("violations") > 0).select(
-        "line_id", "dataset", "tile_id", "line_no", "ingested_at", "line", "violations"
-    ).write.mode("overwrite").parquet(quarantine_path)
-    b = spark.read.parquet(buildings_path).select(
+    replace_table(rows, buildings_path, ("source",))
+    rejected = keep_where(c, F.size("violations") > 0)
+    replace_table(rejected.select("line_id", "dataset", "tile_id", "line_no", "ingested_at", "line", "violations"), quarantine_path)
+    b = read_current(spark, buildings_path).select(
         F.lit(True).alias("is_loaded"), "area_m2", "assigned", F.lit(False).alias("perr")
     )
-    q = spark.read.parquet(quarantine_path).select(
+    q = read_current(spark, quarantine_path).select(
         F.lit(False).alias("is_loaded"), F.lit(None).cast("double").alias("area_m2"),
         F.lit(False).alias("assigned"), F.array_contains("violations", "parse_error").alias("perr"),
     )

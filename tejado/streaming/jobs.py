@@ -231,8 +231,10 @@ def incremental_load(
     """Load lines batch by batch (``[bounds[i], bounds[i+1])`` of ``ingested_at``).
 
     Returns the buildings table. ``stop_after`` ends the run after that many
-    batches, as a stop would; calling again leaves finished batches as they are
-    and goes on with the first unfinished one.
+    batches, as a stop would. The ids in the buildings table and its quarantine are the
+    record of what is done: a batch takes only lines that are in neither. So a run can
+    stop anywhere, and lines that arrive late in a finished batch are loaded by the next
+    run; without such lines a finished batch writes nothing.
     """
     bounds = bounds if bounds is not None else monthly_bounds(spark, lines)
     buildings = os.path.join(out_dir, "buildings")
@@ -241,28 +243,22 @@ def incremental_load(
     munis = munis.cache()
     # one index of the layer serves every batch
     index = S.build_index(munis)
-    finished_table = os.path.join(out_dir, "finished")
-    record = read_if_present(spark, finished_table)
-    finished = {row.batch for row in record.collect()} if record is not None else set()
     done = 0
     for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         if stop_after is not None and done >= stop_after:
             break
-        if i in finished:
-            continue
         batch = lines.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)))
         for table, id_col in ((buildings, "building_id"), (quarantine, "line_id")):
-            existing = read_if_present(spark, table)
-            if existing is not None:
-                handled = existing.where(F.col("batch") != i).select(F.col(id_col).alias("line_id"))
-                batch = batch.join(handled, "line_id", "left_anti")
+            handled = read_if_present(spark, table)
+            if handled is not None:
+                batch = batch.join(handled.select(F.col(id_col).alias("line_id")), "line_id", "left_anti")
+        if batch.isEmpty():
+            continue
         c = parse_lines(batch).withColumn("violations", R.violations(FP.building_rules()))
         rows = FP.building_rows(FP.assess(c, munis, index)).withColumn("batch", F.lit(i))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(buildings)
-        keep_where(c, F.size("violations") > 0).select(
-            "line_id", "dataset", "ingested_at", "violations", F.lit(i).alias("batch")
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine)
-        spark.createDataFrame([(i,)], "batch int").write.mode("append").parquet(finished_table)
+        rows.write.mode("append").partitionBy("batch").parquet(buildings)
+        rejected = keep_where(c, F.size("violations") > 0)
+        rejected.select("line_id", "dataset", "ingested_at", "violations", F.lit(i).alias("batch")).write.mode("append").partitionBy("batch").parquet(quarantine)
         done += 1
     munis.unpersist()
     table = read_if_present(spark, buildings)
