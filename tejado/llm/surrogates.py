@@ -24,6 +24,8 @@ from .shared import broadcast_if_small, documents, join_rows, saved, text_key
 
 # Surrogates can be recomputed by whoever knows the key: set one of your own.
 KEY = "tejado"
+# Draws of one length; then surrogates get one letter, digit or syllable longer.
+TRIES = 8
 
 NUMBERS = re.compile(
     r"(?=[+(\d])(?<![\w+.-])(?:"
@@ -106,7 +108,7 @@ def in_form_of(mention: str, new: str) -> str:
     """A surrogate with the capitals, or the spaces and signs, of the mention that it replaces."""
     if new.isdecimal():
         digits = iter(new)
-        return "".join(next(digits) if char.isdecimal() else char for char in mention)
+        return "".join(next(digits) if char.isdecimal() else char for char in mention) + "".join(digits)
     if "@" in new and len(new) == len(mention):
         return "".join(b.upper() if a.isupper() else b for a, b in zip(mention, new))
     return new.upper() if mention.isupper() else new
@@ -121,7 +123,7 @@ def script_of(value: str) -> str:
 
 
 def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
-    """An invented value of the same kind, script, length of numbers, and form."""
+    """An invented value of the same kind, script and form, and of the same length for the first tries."""
     seed = hashlib.blake2b(f"{kind}|{value}|{attempt}".encode(), key=key.encode()[:64]).digest()
     draw = int.from_bytes(seed)
 
@@ -132,11 +134,14 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
 
     script = script_of(value)
     if kind.endswith("name") or kind.startswith("first"):
-        names = FIRST_NAMES.get((script, kind[-1])) if kind.startswith("first") and attempt < 8 else None
-        new = pick(names) if names else "".join(pick(SYLLABLES[script]) for _ in range(2 + attempt // 8)).title()
+        names = FIRST_NAMES.get((script, kind[-1])) if kind.startswith("first") and attempt < TRIES else None
+        new = pick(names) if names else "".join(pick(SYLLABLES[script]) for _ in range(2 + attempt // TRIES)).title()
         return new.upper() if value.isupper() else new
     if kind == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
+    valid = kind == "card" and _luhn(value) == 0
+    # a short form has few surrogates, so later tries are longer
+    value = ("a" if kind == "email" else "0") * (attempt // TRIES) + value
     stays = value.rfind(".") if kind == "email" else len(value)
     new = []
     for at, char in enumerate(value):
@@ -149,7 +154,7 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
         else:
             letter = pick(LETTERS[script_of(char)])
             new.append(letter.upper() if char.isupper() else letter)
-    if kind == "card" and _luhn(value) == 0:
+    if valid:
         last = max(k for k, char in enumerate(new) if char.isdigit())
         new[last] = "0"
         new[last] = str(-_luhn("".join(new)) % 10)
