@@ -26,8 +26,8 @@ from .shared import documents, run_folder, saved
 from .stores import open_store
 
 END_ID = 0
-# Mean number of keys that share a displacement.
-BUCKET = 4
+# Places a key at each level of the perfect hash: more of them need fewer levels and more space.
+SPACE = 2
 _MANIFEST = "shard long, name string, n_docs long, n_ids long"
 
 
@@ -46,38 +46,30 @@ def document_keys(ids: np.ndarray) -> np.ndarray:
     return np.where(number == 0, ids.astype(np.uint64), mixed(ids, 7) + mixed(number, 8))
 
 
-def perfect_hash(keys: np.ndarray) -> np.ndarray:
-    """Displacements that send ``n`` different keys to the slots ``0 .. n - 1``.
+def perfect_hash(keys: np.ndarray) -> list[np.ndarray]:
+    """Levels of bits that send ``n`` different keys to the slots ``0 .. n - 1``.
 
-    Keys are dealt to buckets; the largest buckets come first and try seeds until
-    all their keys fall into free slots. A bucket of one key is given a free slot
-    directly, stored as ``-1 - slot``.
+    At each level the keys that are left are dealt to ``SPACE`` places a key. A key
+    that has a place to itself sets its bit; the others go on to the next level. The
+    slot of a key is the number of bits before its own.
     """
-    n = len(keys)
-    buckets = (mixed(keys, 0) % np.uint64(max(1, n // BUCKET))).astype(np.int64)
-    sizes = np.bincount(buckets, minlength=max(1, n // BUCKET))
-    order = np.argsort(-sizes[buckets] * (len(sizes) + 1) + buckets, kind="stable")
-    moves, taken, at = np.zeros(len(sizes), np.int64), np.zeros(n, bool), 0
-    while at < n and (size := sizes[buckets[order[at]]]) > 1:
-        group, seed = keys[order[at : at + size]], 1
-        while True:
-            slots = (mixed(group, seed) % np.uint64(n)).tolist()
-            if len(set(slots)) == size and not taken[slots].any():
-                break
-            seed += 1
-        taken[slots], moves[buckets[order[at]]] = True, seed
-        at += size
-    moves[buckets[order[at:]]] = -1 - np.flatnonzero(~taken)
-    return moves
-
-
-def slots_of(keys: np.ndarray, moves: np.ndarray, n: int) -> np.ndarray:
-    """The slot of every key; one of another key for a key that is not stored."""
-    move = moves[(mixed(keys, 0) % np.uint64(len(moves))).astype(np.int64)]
-    found = np.where(move < 0, -1 - move, 0)
-    for seed in np.unique(move[move >= 0]):
-        here = move == seed
-        found[here] = (mixed(keys[here], int(seed)) % np.uint64(n)).astype(np.int64)
+    levels = []
+    while len(keys):
+        places = (mixed(keys, len(levels)) % np.uint64(SPACE * len(keys))).astype(np.int64)
+        levels.append(np.bincount(places, minlength=SPACE * len(keys)) == 1)
+        keys = keys[~levels[-1][places]]
+    return levels
+
+
+def slots_of(keys: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """The slot of every key; one of another key, or 0, for a key that is not stored."""
+    found, open_keys, before = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+    for level, bits in enumerate(levels):
+        places = (mixed(keys[open_keys], level) % np.uint64(len(bits))).astype(np.int64)
+        here = bits[places]
+        ranks = np.cumsum(bits)
+        found[open_keys[here]] = before + ranks[places[here]] - 1
+        open_keys, before = open_keys[~here], before + int(ranks[-1])
     return found
 
 
@@ -127,9 +119,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             return
         ids, sizes = np.concatenate(ids), np.array(sizes)
         keys = document_keys(ids)
-        moves = perfect_hash(keys)
-        slots = slots_of(keys, moves, len(keys))
-        index = {"moves": moves, "ids": ids, "width": np.array(width)}
+        levels = perfect_hash(keys)
+        slots = slots_of(keys, levels)
+        index = {"bits": np.packbits(np.concatenate(levels)), "levels": np.array(list(map(len, levels))), "ids": ids, "width": np.array(width)}
         for column, values in (("prints", fingerprints(keys)), ("starts", np.cumsum(sizes) - sizes), ("sizes", sizes)):
             index[column] = np.empty_like(values)
             index[column][slots] = values
@@ -151,10 +143,12 @@ class Shard:
         with store.open_input_stream(f"{root}/{name}.index") as file, np.load(io.BytesIO(file.read())) as index:
             self.index = dict(index)
         self.ids, self.file = self.index["ids"], store.open_input_file(f"{root}/{name}.ids")
+        ends = np.cumsum(self.index["levels"])
+        self.levels = np.split(np.unpackbits(self.index["bits"], count=ends[-1]).astype(bool), ends[:-1])
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First position and number of ids of each key; -1 and 0 for an unknown key."""
-        slots = slots_of(keys, self.index["moves"], len(self.ids))
+        slots = slots_of(keys, self.levels)
         known = self.index["prints"][slots] == fingerprints(keys)
         return np.where(known, self.index["starts"][slots], -1), np.where(known, self.index["sizes"][slots], 0)
 

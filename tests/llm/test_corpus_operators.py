@@ -176,12 +176,12 @@ def test_token_files_hold_every_document_in_order(spark, tokenizer):
 @pytest.mark.parametrize("n", [1, 2, 5, 3000])
 def test_perfect_hash_has_a_slot_for_each_key_and_knows_strangers(n):
     keys = token_files.document_keys(np.arange(n) * 7)
-    moves = token_files.perfect_hash(keys)
-    assert sorted(token_files.slots_of(keys, moves, n)) == list(range(n))
+    levels = token_files.perfect_hash(keys)
+    assert sorted(token_files.slots_of(keys, levels)) == list(range(n))
     prints = np.empty(n, np.uint32)
-    prints[token_files.slots_of(keys, moves, n)] = token_files.fingerprints(keys)
+    prints[token_files.slots_of(keys, levels)] = token_files.fingerprints(keys)
     strangers = token_files.document_keys(np.arange(n) * 7 + 1)
-    assert not (prints[token_files.slots_of(strangers, moves, n)] == token_files.fingerprints(strangers)).any()
+    assert not (prints[token_files.slots_of(strangers, levels)] == token_files.fingerprints(strangers)).any()
 
 
 def test_archives_round_trip_with_revisits_and_fixed_bytes(spark, monkeypatch):
