@@ -158,7 +158,9 @@ def proximity_matches(phrases: DataFrame, index: DataFrame, slack: int = 5, know
         anchors = anchors.alias("a").join(known.select(*place).alias("k"), same, "left_anti")
     anchors = saved(anchors, "anchors")
     wanted = saved(anchors.join(broadcast_if_small(every), "phrase").select(*place, "anchor", "term", "rank", "lists", "reach", around), "wanted-terms")
-    met = index.withColumn("block", block).alias("p").join(
+    # few documents have anchors: leave the postings of the others out before anything is shuffled
+    holders = broadcast_if_small(saved(anchors.select("doc_id", "text_key").distinct(), "anchored"))
+    met = join_rows(index, holders, "left_semi").withColumn("block", block).alias("p").join(
         broadcast_if_small(wanted).alias("w"), close(["doc_id", "text_key", "term", "block"])
     )
     return (
