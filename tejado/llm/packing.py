@@ -11,10 +11,14 @@ size and its number among the pieces of that size.
 
 from __future__ import annotations
 
+import json
+import os
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,8 @@ END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 # Distinct words remembered by a worker, and bytes of text encoded at once.
 REMEMBERED = 1_000_000
-BATCH = 1 << 20
+BATCH = 4 << 20
+MARKS = ".,;:!?"
 
 _PIECE = "piece int, start long, length int, ids_crc32 long, ids array<int>, block int, place long"
 # Copies of a sequence, and its contents as (size, number of pieces).
@@ -137,15 +142,33 @@ def plan_sequences(counts: np.ndarray, room: int) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 class WordEncoder:
-    """Encodes texts word by word: no token of this kind of tokenizer crosses a blank."""
+    """Encodes texts word by word: no token of this kind of tokenizer crosses a blank.
+
+    Of a plain word, the letters in lower case and the marks after them are encoded
+    apart, which leaves fewer different words.
+    """
 
     def __init__(self, spec: str):
+        bare = json.loads(spec) | {"normalizer": None}
+        bare["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.words, self.letters = (self._encoder(text) for text in (spec, json.dumps(bare)))
+        self.known: dict[bytes, bytes] = {}
+
+    @staticmethod
+    def _encoder(spec: str) -> Callable[[list[str]], Iterator[tuple[bytes, bytes]]]:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        # Spark runs a task on each core, so threads would only wait for each other
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(spec)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        def encode(words: list[str]) -> Iterator[tuple[bytes, bytes]]:
+            for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+                yield word.encode(), array("I", found.ids).tobytes()
+
+        return encode
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -161,11 +184,25 @@ class WordEncoder:
     def _encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set().union(*texts) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        known = self.known
+        other, plain, letters, marks = {b""}, [], [], []
+        for word in set().union(*texts):
+            if word not in known:
+                text = word.decode()
+                held = text.rstrip(MARKS)
+                lower = held.lower()
+                # letters from U+0300 on may combine, which takes the tokenizer's own normalisation
+                if held.isalpha() and lower.isalpha() and max(lower) < "\u0300":
+                    plain.append(word)
+                    letters.append(lower.encode())
+                    marks.append(word[len(held.encode()) :])
+                else:
+                    other.add(word)
+        known.update(self.letters([w.decode() for w in set(letters) if w not in known]))
+        known.update(self.words([w.decode() for w in other.union(marks) if w not in known]))
+        known.update(zip(plain, map(add, map(known.__getitem__, letters), map(known.__getitem__, marks))))
         for words in texts:
-            yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(known.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
