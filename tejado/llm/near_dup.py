@@ -11,6 +11,7 @@ group of thousands of copies costs a few comparisons for each copy.
 from __future__ import annotations
 
 import hashlib
+from base64 import b64encode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -119,7 +120,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             sizes, nodes, bands = [], [], []
             for shingles in shingle_sets(batch.column(2).to_pylist()):
                 sizes.append(len(shingles))
-                nodes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).hexdigest() if len(shingles) else None)
+                nodes.append(b64encode(hashlib.blake2b(shingles.tobytes(), digest_size=12).digest()).decode() if len(shingles) else None)
                 bands.append(bands_of(shingles) if len(shingles) else None)
             new = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.string()), pa.array(bands, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *new], ["doc_id", "text_key", "n", "node", "bands"])
@@ -166,7 +167,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rows.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("first"), F.max("n").alias("n")), "distinct-sets"
     )
     bands = rows.where(F.col("node").isNotNull()).dropDuplicates(["node"]).select("node", "n", F.explode("bands").alias("band"))
-    shared = _open_buckets(bands.withColumn("own", F.lit(0)).withColumn("group", F.col("node")))
+    shared = _open_buckets(bands.withColumn("own", F.lit(0)).withColumn("group", F.xxhash64("node")))
     texts = _texts(docs, rows, shared)
     own = saved(own_shingles(texts), "own-shingles")
     members = _open_buckets(shared.drop("own").join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0))))
