@@ -22,7 +22,7 @@ END, SPECIAL = 0x110000, 0x110001
 OTHER, LETTER, NUMBER, WHITE, MARK = range(5)
 # Characters split at once, and distinct pieces remembered by a worker.
 BATCH_CHARS = 1 << 18
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
