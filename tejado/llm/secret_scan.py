@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tejado.functions.geometry import let
+
 from .shared import documents
 
 # Known formats in the order in which spans with the same start are listed:
@@ -50,38 +52,42 @@ def _none() -> Column:
     return F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
 
 
+def _running_sums(values: Column) -> Column:
+    """For every number of an array, the sum up to and including it.
+
+    Each pass adds the sums that end 1, 2, 4, ... places earlier, so the time
+    grows with ``n * log(n)``; appending to an array would copy it every time.
+    """
+    distances = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda d: d < F.size(values))
+    return F.aggregate(
+        distances, values, lambda sums, d: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - d), F.lit(0)))
+    )
+
+
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """Every match with its start in code points: ``(start, match, group)``.
+    """Every match with its start in code points: ``(start, match, part)``.
 
     Spark returns matches without positions; the pieces between them give the
-    positions by a running sum of lengths.
+    positions by a running sum of lengths. ``part`` is the text of ``group``.
     """
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(
-        F.split(text, pattern, -1), found, lambda piece, match: F.struct(F.length(piece).alias("gap"), F.length(match).alias("n"))
-    )
-    starts = F.aggregate(
-        steps,
-        state,
-        lambda acc, x: F.struct(
-            (acc["at"] + x["gap"] + F.coalesce(x["n"], F.lit(0))).alias("at"),
-            F.array_append(acc["starts"], acc["at"] + x["gap"]).alias("starts"),
-        ),
-        lambda acc: acc["starts"],
-    )
-    size = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    return F.when(
-        text.rlike(pattern),
-        F.filter(
-            F.zip_with(
-                starts,
-                F.arrays_zip(found.alias("match"), size.alias("part")),
-                lambda start, x: F.struct(start.alias("start"), x["match"].alias("match"), x["part"].alias("part")),
+
+    def placed(found: Column) -> Column:
+        lengths = F.zip_with(
+            F.split(text, pattern, -1), found, lambda piece, match: F.length(piece) + F.coalesce(F.length(match), F.lit(0))
+        )
+        part = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+        both = F.zip_with(found, part, lambda match, part: F.struct(match.alias("match"), part.alias("part")))
+        return let(
+            let(lengths, _running_sums),
+            lambda ends: F.transform(
+                both,
+                lambda x, i: F.struct(
+                    (F.get(ends, i) - F.length(x["match"])).alias("start"), x["match"].alias("match"), x["part"].alias("part")
+                ),
             ),
-            lambda x: x["match"].isNotNull(),
-        ),
-    )
+        )
+
+    return F.when(text.rlike(pattern), let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed))
 
 
 def _hot_part(candidate: Column, least: float) -> Column:
@@ -89,42 +95,43 @@ def _hot_part(candidate: Column, least: float) -> Column:
 
     Each step changes the count of the character that enters the window and of
     the one that leaves it, and with them the sum of ``c * log2(c)``; the
-    entropy of the window follows from that sum.
+    entropy of the window follows from that sum. The counts stand in a text,
+    one letter for each character of the class, from ``A`` for none.
     """
-    weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
+    weights = [c * math.log2(c) if c else 0.0 for c in range(WINDOW + 2)]
+    rise = F.array(*[F.lit(after - before) for before, after in zip(weights, weights[1:])])
+
+    def count(acc: Column, char: Column) -> Column:
+        return F.ascii(F.substring(acc["counts"], F.ascii(char) - FIRST + 1, F.lit(1))) - ord("A")
+
+    def changed(counts: Column, char: Column, number: Column) -> Column:
+        return F.overlay(counts, F.char(number + ord("A")), F.ascii(char) - FIRST + 1, F.lit(1))
+
+    def seen(acc: Column) -> tuple[Column, Column]:
+        hot = (acc["at"] >= WINDOW) & (math.log2(WINDOW) - acc["sum"] / WINDOW >= least)
+        first = F.when(hot & (acc["first"] < 0), acc["at"] - WINDOW).otherwise(acc["first"])
+        return first.alias("first"), F.when(hot, acc["at"]).otherwise(acc["last"]).alias("last")
 
     def step(acc: Column, char: Column) -> Column:
-        into = F.ascii(char) - FIRST
         full = acc["at"] >= WINDOW
-        out = F.when(full, F.ascii(acc["tail"]) - FIRST).otherwise(-1)
-        before_in, before_out = F.get(acc["counts"], into), F.get(acc["counts"], out)
-        same = into == out
-        total = acc["sum"] + F.when(same, F.lit(0.0)).otherwise(
-            F.get(weight, before_in + 1) - F.get(weight, before_in)
-            + F.when(full, F.get(weight, before_out - 1) - F.get(weight, before_out)).otherwise(0.0)
-        )
-        hot = (acc["at"] >= WINDOW - 1) & (math.log2(WINDOW) - total / WINDOW >= least)
+        out = F.substring(acc["tail"], 1, 1)
+        same = full & (out == char)
+        entered = changed(acc["counts"], char, count(acc, char) + 1)
         return F.struct(
             (acc["at"] + 1).alias("at"),
             F.concat(F.when(full, F.substring(acc["tail"], 2, WINDOW)).otherwise(acc["tail"]), char).alias("tail"),
-            F.when(same, acc["counts"]).otherwise(
-                F.transform(
-                    acc["counts"],
-                    lambda c, k: c + F.when(k == into, 1).when(k == out, -1).otherwise(0),
-                )
-            ).alias("counts"),
-            total.alias("sum"),
-            F.when(hot & (acc["first"] < 0), acc["at"] - WINDOW + 1).otherwise(acc["first"]).alias("first"),
-            F.when(hot, acc["at"] + 1).otherwise(acc["last"]).alias("last"),
+            F.when(same, acc["counts"]).when(full, changed(entered, out, count(acc, out) - 1)).otherwise(entered).alias("counts"),
+            F.when(same, acc["sum"])
+            .otherwise(acc["sum"] + (F.get(rise, count(acc, char)) - F.when(full, F.get(rise, count(acc, out) - 1)).otherwise(0.0)))
+            .alias("sum"),
+            *seen(acc),
         )
 
     state = F.struct(
-        F.lit(0).alias("at"), F.lit("").alias("tail"), F.array_repeat(F.lit(0), LAST - FIRST + 1).alias("counts"),
+        F.lit(0).alias("at"), F.lit("").alias("tail"), F.lit("A" * (LAST - FIRST + 1)).alias("counts"),
         F.lit(0.0).alias("sum"), F.lit(-1).alias("first"), F.lit(-1).alias("last"),
     )
-    return F.aggregate(
-        F.split(candidate, ""), state, step, lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last"))
-    )
+    return F.aggregate(F.split(candidate, ""), state, step, lambda acc: F.struct(*seen(acc)))
 
 
 def _known(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
