@@ -32,6 +32,8 @@ UTM_K0 = 0.9996
 MERCATOR_R = 6378137.0
 # Mean Earth radius used for great-circle distances.
 EARTH_MEAN_RADIUS_M = 6371008.8
+# Edges of a ring up to which comparing all pairs is faster than sorting them.
+FEW_EDGES = 32
 
 
 def _lit(v) -> Column:
@@ -428,40 +430,92 @@ def rings_min_vertices(mp: Column, k: int = 4) -> Column:
 
 def ring_self_intersects(ring: Column) -> Column:
     """Two non-adjacent edges share a point, or adjacent edges overlap beyond their common vertex."""
-    return let(ring_edges(ring), _edges_self_intersect)
+    return let(ring_edges(ring), lambda e: (F.size(e) >= 2) & (_turns_back(e) | _edges_cross(e)))
 
 
-def _edges_self_intersect(e: Column) -> Column:
+def _turns_back(e: Column) -> Column:
+    """An edge runs back over the one before it."""
     m = F.size(e)
 
-    def edge(i):
-        return F.get(e, i)
-
-    def nonadjacent(i):
-        a = edge(i)
-        return F.exists(
-            F.sequence(i + 2, F.greatest(m - 1, i + 2)),
-            lambda j: (j <= m - 1)
-            & ~((i == 0) & (j == m - 1))
-            & _boxes_overlap(a, edge(j))
-            & segments_intersect(
-                a["x1"], a["y1"], a["x2"], a["y2"],
-                edge(j)["x1"], edge(j)["y1"], edge(j)["x2"], edge(j)["y2"],
-            ),
-        )
-
-    def adjacent_overlap(i):
-        a = edge(i)
-        b = edge(F.pmod(i + 1, m))
+    def overlaps_next(i):
+        a = F.get(e, i)
+        b = F.get(e, F.pmod(i + 1, m))
         # a ends where b starts; they overlap if collinear and b turns back onto a.
         ux, uy = a["x1"] - a["x2"], a["y1"] - a["y2"]
         vx, vy = b["x2"] - b["x1"], b["y2"] - b["y1"]
         return ((ux * vy - uy * vx) == 0) & ((ux * vx + uy * vy) > 0)
 
-    idx = F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0)))
-    return (m >= 2) & (
-        F.exists(idx, lambda i: ((i < m - 1) | (m >= 3)) & adjacent_overlap(i))
-        | F.exists(idx, lambda i: (i <= m - 3) & nonadjacent(i))
+    return F.exists(_indices(m), lambda i: ((i < m - 1) | (m >= 3)) & overlaps_next(i))
+
+
+def _indices(m: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0)))
+
+
+def _edges_cross(e: Column) -> Column:
+    """Two edges that do not follow each other share a point.
+
+    A ring of few edges has every pair compared. Those of a longer one are
+    sorted by their lower end along one axis, and each is compared with the
+    edges that begin before it ends: the axis is the one along which fewer
+    edges lie side by side.
+    """
+    m = F.size(e)
+    every_pair = F.exists(
+        _indices(m),
+        lambda i: (i <= m - 3)
+        & F.exists(
+            F.sequence(i + 2, F.greatest(m - 1, i + 2)),
+            lambda j: (j <= m - 1) & ~((i == 0) & (j == m - 1)) & _edges_meet(F.get(e, i), F.get(e, j)),
+        ),
+    )
+
+    def sweep(sorted_edges):
+        def begun(limit):
+            """The number of edges that begin at ``limit`` or before, by halving steps."""
+            return F.aggregate(
+                F.filter(F.array(*[F.lit(1 << k) for k in reversed(range(31))]), lambda step: step <= m),
+                F.lit(0),
+                lambda n, step: F.when(F.get(sorted_edges, n + step - 1)["low"] <= limit, n + step).otherwise(n),
+            )
+
+        def meets_later(a, i):
+            def meets(j):
+                b = F.get(sorted_edges, j)
+                gap = F.abs(a["at"] - b["at"])
+                return (j > i) & (gap > 1) & (gap < m - 1) & _edges_meet(a["edge"], b["edge"])
+
+            return F.exists(F.sequence(i, F.greatest(begun(a["high"]) - 1, i)), meets)
+
+        return F.exists(_indices(m), lambda i: let(F.get(sorted_edges, i), lambda a: meets_later(a, i)))
+
+    def along(axis):
+        return F.array_sort(
+            F.transform(
+                e,
+                lambda edge, i: F.struct(
+                    F.least(edge[f"{axis}1"], edge[f"{axis}2"]).alias("low"),
+                    F.greatest(edge[f"{axis}1"], edge[f"{axis}2"]).alias("high"),
+                    i.alias("at"),
+                    edge.alias("edge"),
+                ),
+            )
+        )
+
+    def side_by_side(axis):
+        """The summed length of the edges along an axis, in lengths of the ring along it."""
+        length = F.aggregate(e, _lit(0), lambda total, edge: total + F.abs(edge[f"{axis}2"] - edge[f"{axis}1"]))
+        ends = F.transform(e, lambda edge: edge[f"{axis}1"])
+        return F.coalesce(F.try_divide(length, F.array_max(ends) - F.array_min(ends)), _lit(float("inf")))
+
+    return F.when(m <= FEW_EDGES, every_pair).otherwise(
+        let(F.when(side_by_side("x") <= side_by_side("y"), along("x")).otherwise(along("y")), sweep)
+    )
+
+
+def _edges_meet(a: Column, b: Column) -> Column:
+    return _boxes_overlap(a, b) & segments_intersect(
+        a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"], b["x2"], b["y2"]
     )
 
 

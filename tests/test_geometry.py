@@ -1,8 +1,14 @@
+import json
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tejado.functions import geometry as G
 
+from . import brute
+
 H = 0.0001
 X, Y = -75.08, 6.91
 SQUARE = f"[[[{X-H},{Y-H}],[{X+H},{Y-H}],[{X+H},{Y+H}],[{X-H},{Y+H}],[{X-H},{Y-H}]]]"
@@ -82,6 +88,40 @@ def test_ring_rules(spark):
     assert got[5] == (True, True, False)
 
 
+def long_rings():
+    """Rings of 33 to 300 edges: round ones, combs along both axes, and each with two positions swapped."""
+    rng = random.Random(3)
+    for n in (33, 40, 120, 300):
+        round_ring = []
+        for k in range(n):
+            radius = rng.uniform(0.5, 1)
+            round_ring.append([radius * math.cos(2 * math.pi * k / n), radius * math.sin(2 * math.pi * k / n)])
+        comb = [[k, 1 + k % 2 * 9] for k in range(n - 2)] + [[n - 3, 0], [0, 0]]
+        for ring in (round_ring, comb, [[y, x] for x, y in comb]):
+            yield [*ring, ring[0]]
+            for _ in range(3):
+                mixed, k = list(ring), rng.randrange(n - 4)
+                mixed[k], mixed[k + 3] = mixed[k + 3], mixed[k]
+                yield [*mixed, mixed[0]]
+
+
+def test_self_intersection_of_long_rings_equals_a_comparison_of_all_pairs(spark):
+    rings = list(long_rings())
+    rows = [(k, "Polygon", json.dumps([ring])) for k, ring in enumerate(rings)]
+    got = {r.id: r.si for r in geo(spark, rows).select("id", G.mp_self_intersects(F.col("mp")).alias("si")).collect()}
+    assert got == {k: brute.ring_self_intersects(ring) for k, ring in enumerate(rings)}
+    assert {*got.values()} == {True, False}
+
+
+def test_a_ring_of_100000_positions_is_checked_whole(spark):
+    n = 100_000
+    ring = [[math.cos(2 * math.pi * k / n), math.sin(2 * math.pi * k / n)] for k in range(n)]
+    crossed = ring[: n - 9] + [ring[n - 7], ring[n - 8]] + ring[n - 6 :]
+    rows = [(k, "Polygon", json.dumps([[*r, r[0]]])) for k, r in enumerate((ring, crossed))]
+    got = {r.id: r.si for r in geo(spark, rows).select("id", G.mp_self_intersects(F.col("mp")).alias("si")).collect()}
+    assert got == {0: False, 1: True}
+
+
 def test_point_in_polygon_boundary_and_hole(spark):
     df = geo(spark, [(1, "Polygon", HOLE)]).select(G.mp_edges(F.col("mp")).alias("e"))
     pts = [(1.5, 1.5, True), (0.75, 0.75, False), (2.0, 1.0, False), (0.0, 0.0, False),
