@@ -30,9 +30,13 @@ def is_json_object(line: Column, parsed: Column) -> Column:
     """The line is a JSON object with nothing after it. A clean parse proves it; a line flagged
     corrupt (bad text or a member of unexpected type) is re-checked for being
     an object at all, which only costs time on the rare flagged lines. The parser
-    stops after the first value, so the values of the line are counted, as those
-    of an array that one more value closes."""
-    single = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    stops after the first value. That value is the whole line if it needs every
+    closing brace in it: one for the feature, its geometry and its properties. For
+    other lines the values are counted, as those of an array that one more value closes."""
+    braces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("}")))
+    needed = parsed["geometry"].isNotNull() & parsed["properties"].isNotNull() & parsed["_corrupt_record"].isNull()
+    counted = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    single = F.when(needed & (braces == 3), F.lit(True)).otherwise(counted)
     ends = F.endswith(F.btrim(line, F.lit(" \t\r\n")), F.lit("}"))
     return (
         F.when(parsed.isNull() | ~ends | ~F.coalesce(single, F.lit(False)), F.lit(False))

@@ -68,3 +68,14 @@ def test_parquet_parts_merge_columns_and_skip_unreadable(spark, tmp_path):
     df = read_parquet_parts(spark, a, b, str(bad))
     got = sorted(tuple(r) for r in df.select("id", "name", "confidence").collect())
     assert got == [(1, "x", None), (2, None, 0.5)]
+
+
+def test_a_line_with_more_than_one_value_is_no_feature(spark):
+    feature = {"type": "Feature", "geometry": {"type": "Polygon", "coordinates": SQUARE}, "properties": {"area": 1}}
+    line, braces = json.dumps(feature), json.dumps(feature | {"properties": {"note": "}{"}})
+    bare = json.dumps(feature | {"properties": None})
+    whole = [line, braces, bare, f" {line}\t"]
+    broken = [line + line, f"{line},{line}", line + "}", f"{line} {{}}", f"{line} x }}", bare + "{}", f"{bare}}}", f"{bare} x }}", line[:-1]]
+    rows = spark.createDataFrame([(k, text) for k, text in enumerate(whole + broken)], "id int, line string")
+    got = [r.parse_ok for r in parse_lines(rows).orderBy("id").collect()]
+    assert got == [True] * len(whole) + [False] * len(broken)
