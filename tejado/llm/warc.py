@@ -26,6 +26,9 @@ from .stores import open_store
 # Compressed bytes after which a file ends, and payload bytes of a shard about.
 FILE_BYTES = 8 << 20
 SHARD_BYTES = 32 << 20
+# Shards at most, about; above this their size grows, and with it the time of a task, but not
+# the table of ranges that the driver holds.
+SHARDS = 20_000
 # Parts into which a range of page ids is split if it holds more than a shard.
 PARTS = 64
 # Smallest payload that may be replaced by a reference.
@@ -64,13 +67,15 @@ def range_cuts(sizes: DataFrame, size: int = SHARD_BYTES) -> tuple[int, int, lis
 
     Ids are grouped into equal ranges, at least 4096 and four for each shard. A
     range of more than ``size`` bytes is split again, down to single ids, and a
-    new shard starts after every ``size`` bytes. Returns the lowest id, the width
+    new shard starts after every ``size`` bytes, or after more where that would give
+    over ``SHARDS`` shards. Returns the lowest id, the width
     of a range, and for each range that has pages its shards, each with its first
     place above the lowest id.
     """
     low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("bytes")).first()
     if low is None:
         return 0, 1, [(0, [(0, 0)])]
+    size = max(size, total // SHARDS)
     width = max(1, -(-(high - low + 1) // max(4096, 4 * total // size)))
     rows = sizes.select(_place(low).alias("place"), "bytes").withColumn("start", F.expr(f"place div {width} * {width}"))
     sums, step = dict(map(tuple, rows.groupBy("start").agg(F.sum("bytes")).collect())), width
