@@ -8,6 +8,7 @@ bit, so shards differ in depth and small ones are never touched.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from .shared import broadcast_if_small, documents, join_rows, saved, text_key
 
 # Bytes of text in a shard at most.
 SHARD_BYTES = 64 << 20
-# Hash bits that one pass over the sizes decides on; a directory has at most 2 ** STEP entries.
-STEP = 14
+# Hash bits that the first pass over the sizes decides on, and each later one, which
+# only sees buckets above the limit. So a directory has at most 2 ** FIRST_STEP entries,
+# or 2 ** STEP for each bucket that is split.
+FIRST_STEP, STEP = 14, 6
 BITS = 128
 
 
@@ -36,8 +39,7 @@ def shard_by_size(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         "sizes",
     )
     parts = []
-    for depth in range(0, BITS, STEP):
-        last = min(BITS, depth + STEP)
+    for depth, last in pairwise([0, *range(FIRST_STEP, BITS, STEP), BITS]):
         directory = saved(_directory(left, depth, last, limit), "directory")
         placed = left.withColumn("entry", F.substring("bits", 1, last)).join(broadcast_if_small(directory), "entry")
         closed = placed.where("closed").withColumn("oversized", F.col("shard_bytes") > limit)

@@ -213,6 +213,30 @@ def test_one_far_page_id_leaves_the_other_pages_in_many_shards(spark, monkeypatc
     assert ordered(r.page_id for r in warc.read_archives(manifest, folder).collect()) == ordered([None, *range(200), 10**15])
 
 
+def test_100_terabytes_of_pages_give_a_bounded_number_of_ranges(spark):
+    sizes = spark.range(200_000).selectExpr("id * 997 page_id", "500000000L bytes")
+    _, _, cuts = warc.range_cuts(sizes)
+    shards = {shard for _, shards in cuts for _, shard in shards}
+    assert warc.SHARDS // 2 < len(shards) <= warc.SHARDS and len(cuts) <= 4 * warc.SHARDS
+
+
+def test_shards_do_not_depend_on_the_bits_of_a_pass(spark, monkeypatch):
+    docs = table(spark, odd_rows() + [(k, "x" * (k % 50)) for k in range(1000, 2000)])
+    whole = ordered(sharding.shard_by_size(docs, 2000).collect())
+    monkeypatch.setattr(sharding, "FIRST_STEP", 2)
+    monkeypatch.setattr(sharding, "STEP", 3)
+    assert ordered(sharding.shard_by_size(docs, 2000).collect()) == whole
+
+
+def test_shards_are_written_as_one_folder_each(spark):
+    rows = odd_rows() + [(k, "x" * (k % 50)) for k in range(1000, 1200)]
+    folder = run_folder(spark, "shards")
+    sharding.write_shards(table(spark, rows), folder, 2000)
+    back = spark.read.parquet(folder)
+    assert ordered((r.doc_id, r.text) for r in back.collect()) == ordered(rows)
+    assert back.select("shard").distinct().count() > 1
+
+
 def test_shards_fit_the_limit_and_split_only_where_needed(spark):
     rows = odd_rows() + [(k, "x" * (k % 50)) for k in range(1000, 2000)]
     found = sharding.shard_by_size(table(spark, rows), 2000).collect()
