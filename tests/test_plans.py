@@ -4,6 +4,7 @@ import os
 
 from tejado.plans import footprints as FP
 from tejado.plans import reports as R
+from tejado.plans import spatial as S
 
 
 def _plan(df):
@@ -27,3 +28,13 @@ def test_municipality_layer_is_broadcast_in_the_load(spark, data_root):
     plan = _plan(FP.footprint_etl(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def _parses(df):
+    df.sparkSession.conf.set("spark.sql.maxPlanStringLength", 10_000_000)
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+
+def test_nearest_buildings_parses_each_shape_once(spark, data_root):
+    # one for each geometry type
+    assert _parses(S.nearest_buildings(spark, os.path.join(data_root, "sf0.001"))) == 2
