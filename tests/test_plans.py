@@ -38,3 +38,7 @@ def _parses(df):
 def test_nearest_buildings_parses_each_shape_once(spark, data_root):
     # one for each geometry type
     assert _parses(S.nearest_buildings(spark, os.path.join(data_root, "sf0.001"))) == 2
+
+
+def test_urban_share_parses_each_shape_once(spark, data_root):
+    assert _parses(S.urban_rural_share(spark, os.path.join(data_root, "sf0.001"))) == 2
