@@ -3,6 +3,7 @@
 import os
 
 from tejado.plans import footprints as FP
+from tejado.plans import quality as Q
 from tejado.plans import reports as R
 from tejado.plans import spatial as S
 
@@ -42,3 +43,7 @@ def test_nearest_buildings_parses_each_shape_once(spark, data_root):
 
 def test_urban_share_parses_each_shape_once(spark, data_root):
     assert _parses(S.urban_rural_share(spark, os.path.join(data_root, "sf0.001"))) == 2
+
+
+def test_repeated_features_are_found_by_saved_keys(spark, data_root):
+    assert _parses(Q.repeated_features(spark, os.path.join(data_root, "sf0.001"))) == 0
