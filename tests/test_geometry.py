@@ -1,6 +1,7 @@
 import json
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +140,17 @@ def test_segments_intersect_touching_and_collinear(spark):
         cols = [F.lit(float(v)) for v in args]
         got = spark.range(1).select(G.segments_intersect(*cols).alias("v")).first().v
         assert got is want, args
+
+
+def circle(spark, n):
+    """A clockwise ring of ``n`` positions."""
+    turn = F.lit(-2 * math.pi / n)
+    ring = F.transform(F.sequence(F.lit(0), F.lit(n)), lambda i: F.array(-75 + F.cos(turn * (i % n)) / 100, F.sin(turn * (i % n)) / 100))
+    return spark.range(1).select(F.array(F.array(ring)).alias("mp")).localCheckpoint()
+
+
+def test_repair_of_a_long_ring_takes_time_in_proportion(spark):
+    began = time.monotonic()
+    ring = circle(spark, 20_000).select(G.repair_multipolygon(F.col("mp")).alias("fixed"), "mp").first()
+    assert ring.fixed[0][0] == ring.mp[0][0][::-1]
+    assert time.monotonic() - began < 20
