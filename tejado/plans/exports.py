@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tejado.functions import geometry as G
+from tejado.llm.shared import saved
 from tejado.operators.rows import keep_where
 from tejado.plans import footprints as FP
 from tejado.plans import municipalities as M
@@ -183,10 +184,11 @@ def write_feature_collection(features: DataFrame, path: str, order: str = "featu
     """Write features (one JSON text a row) as a single FeatureCollection document.
 
     ``path`` becomes a folder that holds the document. One task writes it, since a file
-    has one writer; it holds a row at a time. ``order`` names a column without repeated
+    has one writer; it holds a row at a time. The texts are made once, by many tasks, and saved. ``order`` names a column without repeated
     values. Prefer GeoJSON lines where readers allow it.
     """
     rows = features.select(F.lit(1).alias("part"), F.col(order).cast("long").alias("at"), F.col(column).alias("text"))
+    rows = saved(rows, "feature-texts")
     first = rows.agg(F.min("at")).first()[0]
     rows = rows.withColumn("text", F.concat(F.when(F.col("at") == first, "").otherwise(","), "text"))
     ends = features.sparkSession.createDataFrame(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tejado.sources.stores import open_store
 
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 # Bytes read at once to find the end of a feature that crosses the end of its range.
 TAIL_BYTES = 1 << 20
 QUOTE, BACKSLASH = ord('"'), ord("\\")

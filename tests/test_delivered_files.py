@@ -1,8 +1,10 @@
 """Binary geometry, GeoParquet folders, and FeatureCollection documents read in ranges."""
 
 import json
+import math
 import random
 import struct
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,3 +97,13 @@ def test_both_deliveries_become_one_layer_with_equal_areas(spark, tmp_path):
     for k, *_ in shapes:
         one, two = found[k], found[100 + k]
         assert one.area_m2 == two.area_m2 > 0 and one.n_vertices == two.n_vertices == 6 and (one.confidence, two.confidence) == (0.5, None)
+
+
+def test_area_of_a_long_outline_takes_time_in_proportion(spark):
+    n = 10_000
+    ring = [[-75 + math.cos(2 * math.pi * k / n) / 100, math.sin(2 * math.pi * k / n) / 100] for k in range(n)]
+    layer = spark.createDataFrame([(1, "A", 0.5, "Polygon", [[[*ring, ring[0]]]])], f"line_id long, source string, confidence double, {SHAPE}")
+    began = time.monotonic()
+    found = measured_layer(layer).first()
+    assert found.n_vertices == n + 1 and found.area_m2 == pytest.approx(math.pi * 1113.2 * 1105.7, rel=0.01)
+    assert time.monotonic() - began < 20
