@@ -18,22 +18,15 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .pieces import Encoder, special_token, tokenizer_file
+from .pieces import Encoder, byte_letters, special_token, tokenizer_file
 from .shared import documents
 
 
-def _byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in a vocabulary file."""
-    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 class PrefixEncoder:
     """Byte-pair encoding of single pieces from the vocabulary and merges of a tokenizer."""
 
     def __init__(self, spec: str):
-        model, letters = json.loads(spec)["model"], _byte_letters()
+        model, letters = json.loads(spec)["model"], byte_letters()
         ids = model["vocab"]
         self.bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in ids.items() if set(token) <= letters.keys()}
         self.rank: dict[tuple[int, int], int] = {}

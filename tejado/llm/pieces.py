@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -44,6 +44,13 @@ def largest_id(spec: str) -> int:
     return max(*found["model"]["vocab"].values(), *(token["id"] for token in found["added_tokens"]))
 
 
+def byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in a vocabulary file."""
+    shown = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     codes = np.r_[0:0xD800, 0xE000:0x110000]
@@ -173,13 +180,15 @@ class Encoder:
         if len(self.known) + len(distinct) > REMEMBERED:
             self._forget()
         hashed = distinct.tolist()
-        new = [k for k, h in enumerate(hashed) if h not in self.known]
-        if new:
+        entry = np.fromiter(map(self.known.get, hashed, repeat(-1)), np.int64, len(hashed))
+        new = np.flatnonzero(entry < 0)
+        if len(new):
             text = np.where(codes < END, codes, 0).astype("<u4").tobytes().decode("utf-32-le")
             places = starts[first[new]], (starts + lengths)[first[new]]
             found = self.encode([text[start:end] for start, end in zip(*map(np.ndarray.tolist, places))])
-            self._learn([hashed[k] for k in new], found)
-        entry = np.fromiter(map(self.known.__getitem__, hashed), np.int64, len(hashed))[labels]
+            entry[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self._learn([hashed[k] for k in new.tolist()], found)
+        entry = entry[labels]
         sizes = self.sizes[entry]
         ids = ragged(self.ids, self.starts[entry], sizes)
         at = 0

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .pieces import Encoder, largest_id, special_token, tokenizer_file
+from .pieces import Encoder, byte_letters, largest_id, special_token, tokenizer_file
 from .shared import documents, run_folder, saved
 from .stores import open_store
 
@@ -82,11 +82,16 @@ def _encoder(spec: str, end_id: int) -> Encoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    tokenize = tokenizer.model.tokenize
+    letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        """Merge the pieces with the tokenizer's model; its other steps would only split them again."""
+        # no UTF-8 text holds the byte 255
+        joined = b"\xff".join(normalize(piece).encode() for piece in pieces)
+        shown = joined.decode("latin-1").translate(letters).split(letters[255])
+        return [[token.id for token in tokenize(piece)] for piece in shown]
 
     return Encoder(encode, special_token(spec), [end_id])
 

@@ -1,7 +1,9 @@
 """Operators that compare documents, or write and read files, against brute force."""
 
+import json
 import os
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -158,6 +160,28 @@ def test_decoding_gives_the_text_back(spark):
     assert ordered((r.doc_id, r.text) for r in back.collect()) == ordered((r.doc_id, r.text or "") for r in docs.collect())
 
 
+def test_new_pieces_take_less_time_than_the_whole_tokenizer(tokenizer):
+    letters = np.random.default_rng(3).integers(97, 123, (60_000, 9)).astype(np.uint8)
+    words = [" " + row.tobytes().decode() for row in letters] + ["\n\n", "ÿþ", "'s", " ½", "\x00"]
+    start = time.process_time()
+    expected = [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    middle = time.process_time()
+    found = token_files._encoder(pieces.tokenizer_file(), 0).encode(words)
+    assert found == expected
+    assert time.process_time() - middle < 0.9 * (middle - start)
+
+
+@pytest.mark.parametrize("normalizer", [None, {"type": "NFC"}])
+def test_token_files_encode_as_the_tokenizers_library_does(normalizer):
+    from tokenizers import Tokenizer
+
+    spec = json.dumps(json.loads(pieces.tokenizer_file()) | {"normalizer": normalizer})
+    texts = ODD_TEXTS + [text or "" for _, text in odd_rows()] + [prose(5, 4000), "ÿ þ \u212bngstrom"]
+    expected = [[*found.ids, 7] for found in Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)]
+    encoder = token_files._encoder(spec, 7)
+    assert [ids.tolist() for ids in encoder(texts)] == expected
+
+
 def test_token_files_hold_every_document_in_order(spark, tokenizer):
     rows = odd_rows() + [(k, prose(k, k % 7)) for k in range(400, 900)]
     folder = run_folder(spark, "tokens")
