@@ -18,8 +18,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .pieces import Encoder, byte_letters, special_token, tokenizer_file
-from .shared import documents
+from .pieces import REMEMBERED, Encoder, byte_letters, special_token, tokenizer_file
+from .shared import documents, small_batches
 
 
 class PrefixEncoder:
@@ -93,7 +93,7 @@ class PrefixEncoder:
         return found[::-1]
 
     def pieces(self, texts: list[str]) -> list[list[int]]:
-        if len(self.apart) > 2_000_000:
+        if len(self.apart) > REMEMBERED:
             self.apart.clear()
         return list(map(self.piece, texts))
 
@@ -119,7 +119,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker(spec.value)[0]
-        for batch in batches:
+        for batch in small_batches(batches, at):
             ids = pa.array(list(encoder(batch.column(at).to_pylist())), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], ids, *batch.columns[at + 1 :]], names)
 
@@ -155,7 +155,7 @@ def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decimal, known = _worker(spec.value)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sizes, coded, decoded = [], [], []
             for array in encoder(batch.column(1).to_pylist()):
                 ids = array.tolist()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tejado.operators.components import connected_components
 
 from .pieces import ragged
-from .shared import BLANKS, broadcast_if_small, documents, join_rows, saved, text_key
+from .shared import BLANKS, broadcast_if_small, documents, join_rows, saved, small_batches, text_key
 
 SHINGLE = 5
 # Least similarity in percent: shared shingles against all shingles of both texts.
@@ -116,7 +116,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_key, n, node, bands)``: equal sets of shingles have equal nodes, empty ones null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             sizes, nodes, bands = [], [], []
             for shingles in shingle_sets(batch.column(2).to_pylist()):
                 sizes.append(len(shingles))
@@ -138,7 +138,7 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(src, dst)`` whose full sets reach ``PERCENT``; ``texts`` has ``(node, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             linked = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 one, two = _set_of(a), _set_of(b)
@@ -201,7 +201,7 @@ def own_shingles(texts: DataFrame) -> DataFrame:
     """``(node, own)``: how many shingles of each text no other text has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             for node, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist())):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(shingles), node)), pa.array(shingles.view(np.int64))], ["key", "shingle"]

@@ -11,10 +11,9 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import regex
 
 # Marks that no text can hold: the end of a text, and the special token.
@@ -113,17 +112,18 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # sorted hashes of the pieces, and where each has its start and size
+        self.hashes, self.entries = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
         self.starts, self.sizes = np.empty(1 << 16, np.int64), np.empty(1 << 16, np.int64)
         first = np.uint64(_place_numbers(1)[0])
         with np.errstate(over="ignore"):
-            marks = [int(_char_numbers()[mark] * first) for mark in (END, SPECIAL)]
+            marks = _char_numbers()[[END, SPECIAL]] * first
         self._learn(marks, [self.end, [self.special[1]]])
 
-    def _learn(self, hashes: list[int], found: list[list[int]]) -> None:
+    def _learn(self, hashes: np.ndarray, found: list[list[int]]) -> None:
         flat = np.fromiter(chain.from_iterable(found), np.uint32)
-        sizes, at = np.fromiter(map(len, found), np.int64, len(found)), len(self.known)
+        sizes, at = np.fromiter(map(len, found), np.int64, len(found)), len(self.hashes)
         while len(self.ids) < self.used + len(flat):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         while len(self.sizes) < at + len(found):
@@ -132,7 +132,10 @@ class Encoder:
         self.ids[self.used : self.used + len(flat)] = flat
         self.starts[at : at + len(found)] = self.used + np.cumsum(sizes) - sizes
         self.sizes[at : at + len(found)] = sizes
-        self.known.update(zip(hashes, range(at, at + len(found))))
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, places, hashes[order])
+        self.entries = np.insert(self.entries, places, at + order)
         self.used += len(flat)
 
     def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -174,20 +177,18 @@ class Encoder:
         lengths = np.diff(starts, append=len(codes))
         place = np.arange(len(codes)) - np.repeat(starts, lengths)
         hashes = np.add.reduceat(_char_numbers()[codes] * _place_numbers(int(lengths.max()))[place], starts)
-        labels, distinct = pd.factorize(hashes)
-        first = np.empty(len(distinct), np.int64)
-        first[labels[::-1]] = np.arange(len(labels))[::-1]
-        if len(self.known) + len(distinct) > REMEMBERED:
+        distinct, first, labels = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > REMEMBERED:
             self._forget()
-        hashed = distinct.tolist()
-        entry = np.fromiter(map(self.known.get, hashed, repeat(-1)), np.int64, len(hashed))
+        near = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
+        entry = np.where(self.hashes[near] == distinct, self.entries[near], -1)
         new = np.flatnonzero(entry < 0)
         if len(new):
             text = np.where(codes < END, codes, 0).astype("<u4").tobytes().decode("utf-32-le")
             places = starts[first[new]], (starts + lengths)[first[new]]
             found = self.encode([text[start:end] for start, end in zip(*map(np.ndarray.tolist, places))])
-            entry[new] = np.arange(len(self.known), len(self.known) + len(new))
-            self._learn([hashed[k] for k in new.tolist()], found)
+            entry[new] = np.arange(len(self.hashes), len(self.hashes) + len(new))
+            self._learn(distinct[new], found)
         entry = entry[labels]
         sizes = self.sizes[entry]
         ids = ragged(self.ids, self.starts[entry], sizes)

@@ -5,7 +5,11 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from tejado.sources.tables import read_table
 BLANKS = " \t\n\x0b\x0c\r"
 # Largest table that is copied to every executor, in bytes of its rows.
 BROADCAST_BYTES = 32 << 20
+# Bytes of text that a Python worker unpacks at once.
+UNPACKED_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +56,19 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= limit else df
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``UNPACKED_BYTES`` in the column number ``text``.
+
+    A worker then holds few texts and results as Python objects, however many
+    rows Spark sends at once. A longer text has a batch of its own or ends one.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // UNPACKED_BYTES)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other letter as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

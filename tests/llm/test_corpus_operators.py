@@ -4,18 +4,21 @@ import json
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tejado.llm import bpe, contamination, near_dup, pieces, sharding, token_files, warc
+from tejado.llm import bpe, contamination, near_dup, pieces, shared, sharding, token_files, warc
 from tejado.llm.shared import run_folder
 
 from .rows import LOWER, odd_rows, ordered, prose, table
 
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
 PAGES = "page_id long, url string, html string, shard string"
 
 
@@ -153,6 +156,28 @@ def test_a_long_text_may_be_cut_after_a_contraction(tokenizer, monkeypatch):
     assert [ids.tolist() for ids in encoder(texts)] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_remembered_pieces_take_little_memory():
+    encoder = pieces.Encoder(lambda texts: [[1]] * len(texts), ("<|endoftext|>", 0), [])
+    for _ in encoder(["warm up"]):
+        pass
+    tracemalloc.start()
+    for ids in encoder([" ".join(f"{k:x}".translate(LETTERS) for k in range(100_000))]):
+        assert len(ids) == 100_000
+    del ids
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60 * 100_000
+
+
+def test_workers_unpack_few_texts_at_once(monkeypatch):
+    monkeypatch.setattr(shared, "UNPACKED_BYTES", 100)
+    texts = ["é" * 20, None, "", "a" * 350, "b", *["c" * 30] * 9]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    found = list(shared.small_batches(iter([batch, batch.slice(0, 0)]), 1))
+    assert pa.Table.from_batches(found).equals(pa.Table.from_batches([batch]))
+    assert all(sum(len((text or "").encode()) for text in part["text"].to_pylist()[1:]) <= 100 for part in found)
+
+
 def test_decoding_gives_the_text_back(spark):
     docs = table(spark, list(enumerate(ODD_TEXTS)) + odd_rows())
     back = bpe.decode(bpe.encode(docs))
