@@ -2,6 +2,7 @@
 
 import os
 
+from tejado.plans import boundaries as B
 from tejado.plans import footprints as FP
 from tejado.plans import quality as Q
 from tejado.plans import reports as R
@@ -47,3 +48,13 @@ def test_urban_share_parses_each_shape_once(spark, data_root):
 
 def test_repeated_features_are_found_by_saved_keys(spark, data_root):
     assert _parses(Q.repeated_features(spark, os.path.join(data_root, "sf0.001"))) == 0
+
+
+def _parses_before_layer(df):
+    """The parses of the rows that meet a saved municipality layer, without those of the layer."""
+    df.sparkSession.conf.set("spark.sql.maxPlanStringLength", 10_000_000)
+    return df._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0].count("from_json")
+
+
+def test_new_edition_parses_each_building_once(spark, data_root):
+    assert _parses_before_layer(B.municipality_edition_update(spark, os.path.join(data_root, "sf0.001"))) == 2
