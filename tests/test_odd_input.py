@@ -113,3 +113,18 @@ def test_a_finished_load_changes_nothing_when_run_again(spark, small_dir, tmp_pa
     again = sorted(map(tuple, jobs.incremental_load(spark, lines, layer, str(tmp_path)).collect()), key=repr)
     assert first == again
     assert files == {os.path.join(d, f) for d, _, names in os.walk(tmp_path / "buildings") for f in names}
+
+
+def test_region_with_repeated_and_unusable_lines(spark, tmp_path):
+    names = {"codigo_dane": "05001", "Municipio": "A", "Departamento": "B"}
+    layer = "feature_no long, properties map<string,string>, geometry struct<type:string, coordinates:string>"
+    region = [(1, names, ("Polygon", json.dumps(square(-75.0, 3.0, 2.0))))]
+    spark.createDataFrame(region, layer).write.parquet(str(tmp_path / "municipality_features.parquet"))
+    empty = '{"type":"Feature","properties":{},"geometry":{"type":"Polygon","coordinates":[]}}'
+    # made-up lines: inside, across the border, outside, cut off, without positions, empty
+    lines = line_rows(spark, [feature(-74.0), feature(-75.00005), feature(-70.0), feature(-74.0)[:-9], empty, ""])
+    odd = lines.limit(1).selectExpr("9L line_id", "dataset", "tile_id", "line_no", "ingested_at", "cast(null AS string) line")
+    rows = lines.unionByName(lines).unionByName(lines.replace("Google", "Microsoft", "dataset")).unionByName(odd)
+    rows.write.parquet(str(tmp_path / "footprint_lines.parquet"))
+    found = O.footprints_within_region(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [(0, "Google"), (0, "Microsoft")]

@@ -4,6 +4,7 @@ import os
 
 from tejado.plans import boundaries as B
 from tejado.plans import footprints as FP
+from tejado.plans import overlaps as O
 from tejado.plans import quality as Q
 from tejado.plans import reports as R
 from tejado.plans import spatial as S
@@ -58,3 +59,8 @@ def _parses_before_layer(df):
 
 def test_new_edition_parses_each_building_once(spark, data_root):
     assert _parses_before_layer(B.municipality_edition_update(spark, os.path.join(data_root, "sf0.001"))) == 2
+
+
+def test_region_box_does_not_parse_lines_again(spark, data_root):
+    # the feature, its coordinates for each geometry type, and a second look at a suspicious line
+    assert _parses_before_layer(O.footprints_within_region(spark, os.path.join(data_root, "sf0.001"))) == 4
